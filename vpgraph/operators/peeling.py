@@ -21,10 +21,11 @@ still-active predicate (its edge counts); no edge or node reaches the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut
@@ -42,8 +43,8 @@ class PeelResult:
     ``outcome``: ``(pred, outcome, rounds)`` per predicate with edges, where
     ``rounds`` is the round in which it finished or stalled, or the number of
     rounds run when the limit was hit.
-    ``settled``: ``(pred, id, lvl)`` for every node that was a subject and got
-    its level.
+    ``removed``: every peeled edge ``(pred, sub, obj, w, sl)`` with ``sl`` the
+    final level of its subject.
     ``remaining``: the edges never peeled (on or below a cycle, or beyond the
     round limit).
     ``edges``: the input edges.
@@ -51,23 +52,20 @@ class PeelResult:
     """
 
     outcome: DataFrame
-    settled: DataFrame
+    removed: DataFrame
     remaining: DataFrame
     edges: DataFrame
     max_rounds: int | None
 
     def levels(self) -> DataFrame:
-        """``(pred, id, lvl)`` for every node: edges of the longest path ending at it.
+        """``(pred, id, lvl)`` for every node: weight of the heaviest path ending at it.
 
+        With unit weights that is the number of edges of the longest path.
         ``lvl`` is null for nodes on or downstream of a cycle (or, with a round
-        limit, whose level reaches the limit and so is at least ``max_rounds``).
+        limit, for nodes whose level could not be settled within it).
         """
         nodes = node_set(self.edges)
-        via_in = (
-            self.edges.join(self.settled.withColumnRenamed("id", "sub"), ["pred", "sub"])
-            .groupBy("pred", F.col("obj").alias("id"))
-            .agg((F.max("lvl") + 1).alias("in_lvl"))
-        )
+        via_in = self.removed.groupBy("pred", F.col("obj").alias("id")).agg(F.max(F.col("sl") + F.col("w")).alias("in_lvl"))
         blocked = self.remaining.select("pred", F.col("obj").alias("id")).distinct().withColumn("blocked", F.lit(True))
         return (
             nodes.join(via_in, ["pred", "id"], "left")
@@ -82,16 +80,20 @@ class PeelResult:
         )
 
 
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def peel(
     edges: DataFrame,
     max_rounds: int | None = None,
     on_finished: Callable[[list[tuple[str, str, int]]], None] | None = None,
 ) -> PeelResult:
-    """Peel sources off ``edges`` ``(pred, sub, obj)`` (distinct, non-null) for all predicates.
+    """Peel sources off ``edges`` ``(pred, sub, obj[, w])`` (distinct, non-null) for all predicates.
+
+    Each round is one Spark job: the remaining edges of the previous round are
+    aggregated by target (does the node still have a remaining in-edge, and
+    the best level offered by in-edges removed last round) and joined back on
+    ``(pred, sub)``; edges whose subject has no remaining in-edge are removed,
+    their subject's level now final.  The per-predicate "some edge kept /
+    some edge removed" flags are gathered with ``observe`` during the same
+    job, so deciding which predicates finished costs no extra job.
 
     With ``max_rounds`` the loop stops after that many rounds; predicates still
     holding edges then have levels of at least ``max_rounds`` left open.
@@ -99,59 +101,70 @@ def peel(
     rounds)`` of the predicates that finished or stalled in it, and once at
     the end with the open ones, so callers can save results as they appear.
     """
-    spark = _spark(edges)
-    remaining = cut(edges.select("pred", "sub", "obj").repartition("pred", "sub"))
-    settled_parts: list[DataFrame] = []
+    spark = edges.sparkSession
+    w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long")
+    # Round state: the edges still in play with their subject's best level so far.
+    state = cut(
+        edges.select("pred", "sub", "obj", w.alias("w"), F.lit(0).cast("long").alias("sl"), F.lit(True).alias("kept"))
+    )
+    removed_parts: list[DataFrame] = []
     leftover_parts: list[DataFrame] = []
     outcome_rows: list[tuple[str, str, int]] = []
+    stalled_all: list[str] = []
     r = 0
-    while True:
-        if max_rounds is not None and r >= max_rounds:
-            break
-        targets = remaining.select("pred", F.col("obj").alias("sub")).distinct().withColumn("has_in", F.lit(True))
-        flagged = cut(remaining.join(targets, ["pred", "sub"], "left"))
-        stats = (
-            flagged.groupBy("pred")
-            .agg(F.count(F.lit(1)).alias("total"), F.count("has_in").alias("kept"))
-            .collect()
+    open_state = True
+    while max_rounds is None or r < max_rounds:
+        src = state.where(~F.col("pred").isin(stalled_all)) if stalled_all else state
+        offer = src.groupBy("pred", F.col("obj").alias("sub")).agg(
+            F.max(F.col("kept").cast("int")).alias("has_in"),
+            F.max(F.when(~F.col("kept"), F.col("sl") + F.col("w"))).alias("offer"),
         )
-        if not stats:
+        live = src.where(F.col("kept"))
+        step = live.drop("kept").join(offer, ["pred", "sub"], "left").select(
+            "pred",
+            "sub",
+            "obj",
+            "w",
+            F.greatest(F.col("sl"), F.coalesce(F.col("offer"), F.col("sl"))).alias("sl"),
+            F.coalesce(F.col("has_in") == 1, F.lit(False)).alias("kept"),
+        )
+        flags = Observation(f"peel-{uuid.uuid4().hex[:8]}")
+        state = cut(step.observe(flags, F.collect_set(F.struct("pred", "kept")).alias("flags")))
+        seen: dict[str, set[bool]] = {}
+        for item in flags.get["flags"]:
+            seen.setdefault(item["pred"], set()).add(bool(item["kept"]))
+        if not seen:
+            open_state = False
             break
-        stalled = [s.pred for s in stats if s.kept == s.total]
-        finished = [s.pred for s in stats if s.kept == 0]
+        stalled = sorted(p for p, f in seen.items() if f == {True})
+        finished = sorted(p for p, f in seen.items() if f == {False})
         newly = [(p, STALLED, r) for p in stalled] + [(p, DONE, r) for p in finished]
         outcome_rows += newly
         if on_finished is not None and newly:
             on_finished(newly)
-        settled_parts.append(
-            flagged.where(F.col("has_in").isNull())
-            .select("pred", F.col("sub").alias("id"))
-            .distinct()
-            .withColumn("lvl", F.lit(r))
-        )
+        removed_parts.append(state.where(~F.col("kept")))
         if stalled:
-            leftover_parts.append(flagged.where(F.col("pred").isin(stalled)).select("pred", "sub", "obj"))
-        active = len(stats) - len(stalled) - len(finished)
+            leftover_parts.append(state.where(F.col("pred").isin(stalled)))
+            stalled_all += stalled
         r += 1
-        if active == 0:
-            remaining = None
+        if len(stalled) + len(finished) == len(seen):
+            open_state = False
             break
-        keep = F.col("has_in").isNotNull()
-        if stalled:
-            keep = keep & ~F.col("pred").isin(stalled)
-        remaining = flagged.where(keep).select("pred", "sub", "obj")
-    if remaining is not None:
-        open_preds = [row.pred for row in remaining.select("pred").distinct().collect()]
+    if open_state:
+        live = state.where(F.col("kept"))
+        if stalled_all:
+            live = live.where(~F.col("pred").isin(stalled_all))
+        open_preds = sorted(row.pred for row in live.select("pred").distinct().collect())
         outcome_rows += [(p, OPEN, r) for p in open_preds]
         if on_finished is not None and open_preds:
             on_finished([(p, OPEN, r) for p in open_preds])
-        leftover_parts.append(remaining)
-    empty_lvls = spark.createDataFrame([], "pred string, id bigint, lvl int")
-    empty_edges = spark.createDataFrame([], "pred string, sub bigint, obj bigint")
-    settled = _union_all(settled_parts, empty_lvls)
-    leftover = _union_all(leftover_parts, empty_edges)
+        leftover_parts.append(live)
+    cols = ["pred", "sub", "obj", "w", "sl"]
+    empty = spark.createDataFrame([], "pred string, sub bigint, obj bigint, w bigint, sl bigint")
+    removed = _union_all([p.select(*cols) for p in removed_parts], empty)
+    leftover = _union_all([p.select(*cols) for p in leftover_parts], empty).select("pred", "sub", "obj")
     outcome = spark.createDataFrame(outcome_rows, "pred string, outcome string, rounds int")
-    return PeelResult(outcome, settled, leftover, edges, max_rounds)
+    return PeelResult(outcome, removed, leftover, edges, max_rounds)
 
 
 def _union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
@@ -161,6 +174,105 @@ def _union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
+def _jump_chains(edges: DataFrame) -> DataFrame:
+    """Shortcut every node with exactly one in-edge to its nearest junction.
+
+    Returns ``(pred, id, anc, d)`` for each node with in-degree 1: ``anc`` is
+    the first node up its chain of single in-edges whose in-degree is not 1
+    (a source or a merge point) and ``d`` the number of edges to it; ``anc``
+    is null when the chain never reaches one (it runs round a cycle).
+
+    Pointer doubling: every round each unresolved node adds its pointer's
+    distance and takes its pointer's pointer, so a chain of length ``L`` is
+    resolved in about ``log2(L)`` rounds, one job each.  A round that resolves
+    nothing leaves only nodes on or below a pure cycle, and ends the loop.
+    """
+    indeg = edges.groupBy("pred", F.col("obj").alias("id")).agg(F.count(F.lit(1)).alias("indeg"))
+    single = indeg.where(F.col("indeg") == 1).select("pred", "id")
+    links = edges.join(single.withColumnRenamed("id", "obj"), ["pred", "obj"], "left_semi").select(
+        "pred", F.col("obj").alias("id"), F.col("sub").alias("anc"), F.lit(1).cast("long").alias("d")
+    )
+    state = cut(links.withColumn("open", F.lit(True)))
+    pending = None
+    while True:
+        ahead = state.select(
+            "pred", F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("d").alias("d2"), F.col("open").alias("open2")
+        )
+        step = state.join(ahead, ["pred", "anc"], "left").select(
+            "pred",
+            "id",
+            F.when(F.col("open") & F.col("anc2").isNotNull(), F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
+            F.when(F.col("open") & F.col("anc2").isNotNull(), F.col("d") + F.col("d2")).otherwise(F.col("d")).alias("d"),
+            (F.col("open") & F.col("anc2").isNotNull()).alias("open"),
+        )
+        obs = Observation(f"jump-{uuid.uuid4().hex[:8]}")
+        state = cut(step.observe(obs, F.sum(F.col("open").cast("long")).alias("open_rows")))
+        still = obs.get["open_rows"] or 0
+        if still == 0 or still == pending:
+            break
+        pending = still
+    return state.select("pred", "id", F.when(~F.col("open"), F.col("anc")).alias("anc"), "d")
+
+
+@dataclass
+class ExactLevels:
+    """Exact levels of every node and a per-predicate summary.
+
+    ``levels``: ``(pred, id, lvl)``; ``lvl`` = edges of the longest path ending
+    at the node, null on or downstream of a cycle.
+    ``summary``: ``(pred, cyclic, longest)`` for every predicate with edges.
+    """
+
+    levels: DataFrame
+    summary: DataFrame
+
+
+def exact_levels(edges: DataFrame) -> ExactLevels:
+    """Exact longest-path levels for all predicates, with chains contracted first.
+
+    Long chains of single in-edges would cost one peeling round per edge.
+    They are shortcut by pointer doubling (``_jump_chains``); the peeling then
+    runs on the much shallower graph of junctions (sources and merge points)
+    whose edges carry the chain lengths as weights.  A node inside a chain
+    gets its junction's level plus its distance from it.  Nodes of chains
+    that never reach a junction sit on or below a pure cycle and stay null;
+    a junction fed by such a chain gets a self-loop so that peeling marks it,
+    and everything below it, as cyclic too.
+    """
+    e = edges.select("pred", "sub", "obj")
+    jumps = _jump_chains(e)
+    into_junction = e.join(
+        jumps.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti"
+    )
+    src_jump = jumps.select("pred", F.col("id").alias("sub"), F.col("anc").alias("a"), F.col("d").alias("ad"), F.lit(True).alias("chained"))
+    contracted = into_junction.join(src_jump, ["pred", "sub"], "left").select(
+        "pred",
+        F.when(F.col("chained").isNull(), F.col("sub")).when(F.col("a").isNotNull(), F.col("a")).otherwise(F.col("obj")).alias("sub"),
+        "obj",
+        F.when(F.col("chained").isNull(), F.lit(1)).when(F.col("a").isNotNull(), F.col("ad") + 1).otherwise(F.lit(1)).cast("long").alias("w"),
+    )
+    contracted = contracted.groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
+    junction_lvl = peel(contracted).levels().withColumn("present", F.lit(True))
+    nodes = node_set(e)
+    # Junctions: every node not inside a chain.  One absent from the contracted
+    # graph is a source whose edges all enter chains: level 0.
+    junctions = (
+        nodes.join(jumps.select("pred", "id"), ["pred", "id"], "left_anti")
+        .join(junction_lvl, ["pred", "id"], "left")
+        .select("pred", "id", F.when(F.col("present").isNull(), F.lit(0)).otherwise(F.col("lvl")).alias("lvl"))
+    )
+    junctions = cut(junctions)
+    chained = jumps.join(
+        junctions.select("pred", F.col("id").alias("anc"), F.col("lvl").alias("alvl")), ["pred", "anc"], "left"
+    ).select("pred", "id", (F.col("alvl") + F.col("d")).cast("int").alias("lvl"))
+    lv = cut(junctions.select("pred", "id", F.col("lvl").cast("int").alias("lvl")).unionByName(chained))
+    summary = lv.groupBy("pred").agg(
+        (F.count(F.lit(1)) > F.count("lvl")).alias("cyclic"),
+        F.max("lvl").alias("longest"),
+    ).select("pred", "cyclic", F.when(~F.col("cyclic"), F.col("longest")).cast("int").alias("longest"))
+    return ExactLevels(lv, summary)
+
+
 def path_summary(result: PeelResult) -> DataFrame:
     """Per predicate with edges: ``(pred, cyclic, longest)``.
 
@@ -202,17 +314,17 @@ def bounded_walk_vertex_values(edges: DataFrame, k: int) -> DataFrame:
 
 def longest_path_up(edges: DataFrame) -> DataFrame:
     """Per node: edges of the longest path ending at it; null on or below a cycle."""
-    return peel(edges).levels().withColumnRenamed("lvl", "up")
+    return exact_levels(edges).levels.withColumnRenamed("lvl", "up")
 
 
 def longest_path_down(edges: DataFrame) -> DataFrame:
     """Per node: edges of the longest path leaving it; null where a cycle is reachable."""
-    return peel(reverse_edges(edges)).levels().withColumnRenamed("lvl", "down")
+    return exact_levels(reverse_edges(edges)).levels.withColumnRenamed("lvl", "down")
 
 
 def cyclic_predicates(edges: DataFrame, preds: DataFrame | None = None) -> DataFrame:
     """``(pred, cyclic)``; predicates in ``preds`` without edges are acyclic."""
-    summary = path_summary(peel(edges)).select("pred", "cyclic")
+    summary = exact_levels(edges).summary.select("pred", "cyclic")
     if preds is None:
         return summary
     return preds.select("pred").distinct().join(summary, "pred", "left").select(
@@ -221,15 +333,16 @@ def cyclic_predicates(edges: DataFrame, preds: DataFrame | None = None) -> DataF
 
 
 def cycle_residue(edges: DataFrame) -> DataFrame:
-    """Edges whose subject lies on a cycle or is reachable from one."""
-    return peel(edges).remaining
+    """Edges whose subject lies on a cycle or is reachable from one (its level is undefined)."""
+    lv = exact_levels(edges).levels.where(F.col("lvl").isNull()).select("pred", F.col("id").alias("sub"))
+    return edges.select("pred", "sub", "obj").join(lv, ["pred", "sub"], "left_semi")
 
 
 def acyclic_levels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(levels, acyclic preds)`` restricted to predicates without a cycle."""
-    res = peel(edges)
-    acyclic = res.outcome.where(F.col("outcome") == DONE).select("pred")
-    lv = res.levels().join(acyclic, "pred", "left_semi")
+    ex = exact_levels(edges)
+    acyclic = ex.summary.where(~F.col("cyclic")).select("pred")
+    lv = ex.levels.join(acyclic, "pred", "left_semi")
     return lv, acyclic
 
 
