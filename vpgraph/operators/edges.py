@@ -186,3 +186,30 @@ def vertex_index(edges: DataFrame) -> DataFrame:
 def null_end_rows(triples: DataFrame) -> DataFrame:
     """Rows with a null subject or object, as given."""
     return triples.where(has_null_end())
+
+
+def filled_vertex_ranges(edges: DataFrame) -> DataFrame:
+    """Vertex set of each predicate: its edge ends plus every id from 0 to its largest id.
+
+    Node ids are sparse 64-bit integers, so the filler ids are returned as
+    ranges rather than one row each: ``(pred, id_from, id_to, isolated)``.
+    Every edge end is a one-id range with ``isolated`` false; the ids between
+    consecutive ends (and from 0 up to the smallest end) form ranges with
+    ``isolated`` true.  The output has at most two rows per node.  Consecutive
+    ends come from the skew-safe dense index, not a window over a predicate.
+    """
+    nodes = node_set(edges)
+    ranked = dense_index(nodes, "pred", ["id"], "idx")
+    successor = ranked.select("pred", (F.col("idx") - 1).alias("idx"), F.col("id").alias("next_id"))
+    pairs = ranked.join(successor, ["pred", "idx"])
+    between = pairs.select(
+        "pred",
+        F.greatest(F.col("id") + 1, F.lit(0)).alias("id_from"),
+        (F.col("next_id") - 1).alias("id_to"),
+    )
+    first = nodes.groupBy("pred").agg(F.min("id").alias("lo")).select(
+        "pred", F.lit(0).cast("long").alias("id_from"), (F.col("lo") - 1).alias("id_to")
+    )
+    gaps = between.unionByName(first).where(F.col("id_from") <= F.col("id_to")).withColumn("isolated", F.lit(True))
+    ends = nodes.select("pred", F.col("id").alias("id_from"), F.col("id").alias("id_to"), F.lit(False).alias("isolated"))
+    return ends.unionByName(gaps)

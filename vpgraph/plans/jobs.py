@@ -391,3 +391,8 @@ def clean_edges(df: DataFrame) -> DataFrame:
 
 def report_sink_read(spark: SparkSession, path: str) -> DataFrame:
     return ReportSink(spark, path).read()
+
+
+def graph_vertices_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge ends plus every id from 0 to the largest id, the fillers as id ranges."""
+    return ops.filled_vertex_ranges(edges_of(spark, data_dir))

@@ -40,7 +40,7 @@ from ..operators.edges import distinct_edges, node_set
 from ..operators.peeling import DONE, OPEN, STALLED, peel
 from ..operators.walks import fixed_seeds, max_id_seeds, seeded_longest_paths
 from ..session import cut
-from ..sources.report_store import ReportSink
+from ..sources.report_store import ReportSink, upsert_report
 from ..sources.vp_store import VpFolder, list_vp_folders, read_vp_folders, split_readable
 
 BOUNDED = "bounded"
@@ -217,6 +217,7 @@ def store_report(
     done: DataFrame | None = None,
     listed: DataFrame | None = None,
     report_path: str | None = None,
+    preds: list[str] | None = None,
 ) -> DataFrame:
     """Report over a VP store, skipping done predicates and resuming a partial report.
 
@@ -225,10 +226,15 @@ def store_report(
     others go on.  With ``report_path`` every row is appended to that folder
     as soon as it is known; predicates already present there are not
     recomputed, so a restart after a stop adds only the missing ones and a
-    restart of a finished report adds nothing.  Returns this run's rows, or the
-    whole report folder when ``report_path`` is given.
+    restart of a finished report adds nothing.  ``preds`` restricts the run to
+    those predicate folders.  Returns this run's rows, or the whole report
+    folder when ``report_path`` is given.
     """
-    folders = select_folders(spark, list_vp_folders(spark, store_root), done, listed)
+    folders = list_vp_folders(spark, store_root)
+    if preds is not None:
+        wanted = set(preds)
+        folders = [f for f in folders if f.pred in wanted]
+    folders = select_folders(spark, folders, done, listed)
     sink = ReportSink(spark, report_path) if report_path else None
     if sink is not None:
         present = sink.reported_preds()
@@ -264,3 +270,22 @@ def report_columns(df: DataFrame) -> DataFrame:
 
 def valid_edges_only(triples: DataFrame) -> DataFrame:
     return triples.where(both_ends())
+
+
+def refresh_after_append(
+    spark: SparkSession,
+    store_root: str,
+    report_path: str,
+    appended: DataFrame,
+    done: DataFrame | None = None,
+    method: str = BOUNDED,
+    k: int | None = 20,
+) -> DataFrame:
+    """Bring a report up to date after ``appended`` triples were added to the store.
+
+    Only predicates that received rows are recomputed (over their whole
+    folders); their report rows are replaced, all other rows stay as they were.
+    """
+    touched = sorted(r.pred for r in appended.select("pred").distinct().collect())
+    fresh = store_report(spark, store_root, method, k=k, done=done, preds=touched)
+    return upsert_report(spark, report_path, fresh)
