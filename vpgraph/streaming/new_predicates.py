@@ -14,11 +14,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.reports import BOUNDED, store_report
 from ..sources.report_store import ReportSink
 
+# The fixed schema of Spark's binaryFile source; streaming file sources need it stated.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 
 def start_new_predicate_reports(
     spark: SparkSession,
@@ -34,6 +45,7 @@ def start_new_predicate_reports(
     root = store_root.rstrip("/")
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.parquet")
         .load(f"{root}/*")
         .select("path")
