@@ -50,10 +50,22 @@ def pregel(
     (default: all).
     """
     w = F.col("w") if "w" in edges.columns else F.lit(1)
-    e = edges.select("pred", "sub", "obj", w.alias("w"))
-    state = cut(vertices.select("pred", "id", "val").repartition("pred", "id"))
-    frontier = state if active is None else active.select("pred", "id").join(state, ["pred", "id"])
+    # Materialised once, hash-partitioned on the message-source key: every round
+    # scans it instead of recomputing the edge set, and the frontier join
+    # reuses its partitioning.
+    e = cut(edges.select("pred", "sub", "obj", w.alias("w")).repartition("pred", "sub"))
+    # One materialised table per round: every vertex with its value and whether
+    # it changed in the round.  The next round's senders are its changed rows,
+    # so each round reads only the previous round's table.
+    state = cut(vertices.select("pred", "id", "val", F.lit(True).alias("changed")).repartition("pred", "id"))
+    if active is not None:
+        flags = active.select("pred", "id", F.lit(True).alias("act"))
+        state = cut(
+            state.drop("changed").join(flags, ["pred", "id"], "left")
+            .select("pred", "id", "val", F.coalesce("act", F.lit(False)).alias("changed"))
+        )
     for _ in range(max_rounds):
+        frontier = state.where(F.col("changed"))
         src = frontier.select("pred", F.col("id").alias("sub"), F.col("val").alias("src_val"))
         dst = state.select("pred", F.col("id").alias("obj"), F.col("val").alias("dst_val"))
         triplets = src.join(e, ["pred", "sub"]).join(dst, ["pred", "obj"], "left")
@@ -63,18 +75,12 @@ def pregel(
             .groupBy("pred", "id")
             .agg(merge(F.col("m")).alias("m"))
         )
-        changed = (
-            state.join(msgs, ["pred", "id"])
-            .select("pred", "id", update(F.col("val"), F.col("m")).alias("new"), "val")
-            .where(~F.col("new").eqNullSafe(F.col("val")))
-            .select("pred", "id", F.col("new").alias("val"))
+        nxt = state.select("pred", "id", "val").join(msgs, ["pred", "id"], "left").select(
+            "pred", "id", F.when(F.col("m").isNull(), F.col("val")).otherwise(update(F.col("val"), F.col("m"))).alias("new"), "val"
         )
-        changed = cut(changed)
-        if changed.isEmpty():
-            break
-        upd = changed.withColumnRenamed("val", "new")
         state = cut(
-            state.join(upd, ["pred", "id"], "left").select("pred", "id", F.coalesce("new", "val").alias("val"))
+            nxt.select("pred", "id", F.col("new").alias("val"), (~F.col("new").eqNullSafe(F.col("val"))).alias("changed"))
         )
-        frontier = changed
-    return state
+        if state.where(F.col("changed")).isEmpty():
+            break
+    return state.select("pred", "id", "val")
