@@ -30,9 +30,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    codes[65:91] = codes[97:123]
+    if fold:
+        codes[65:91] = codes[97:123]
     return codes
 
 
@@ -82,10 +83,16 @@ class Words(NamedTuple):
     #: All texts with a blank after each, and the first byte of each text, with one more entry at the end.
     data: np.ndarray
     offsets: np.ndarray
+    #: Prefix sums over the bytes.
+    sums: np.ndarray
 
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of bytes."""
+        return mix((self.sums[ends] - self.sums[starts]) * _powers_for(len(self.data) + 1)[1][starts])
 
-def words_of(texts: Sequence[bytes | None]) -> Words:
-    """Find and hash all words of some texts."""
+
+def words_of(texts: Sequence[bytes | None], fold: bool = True) -> Words:
+    """Find and hash all words of some texts; with ``fold``, A-Z count as a-z."""
     joined = b" ".join([t or b"" for t in texts]) + b" "
     data = np.frombuffer(joined, np.uint8)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
@@ -93,10 +100,10 @@ def words_of(texts: Sequence[bytes | None]) -> Words:
     edge = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edge[::2], edge[1::2]
     up, down = _powers_for(len(data) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_codes()[data] * up[: len(data)], dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_codes(fold)[data] * up[: len(data)], dtype=np.uint64)))
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     offsets = np.concatenate(([0], np.cumsum(lengths)))
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
