@@ -22,7 +22,7 @@ from . import text_hash
 from .bounded import sample
 
 #: Labelled documents to learn from, at most (about), and the number of weights per language.
-EXAMPLES, BUCKETS = 600, 1 << 16
+EXAMPLES, BUCKETS = 400, 1 << 16
 ROUNDS, TOGETHER = 12, 512
 _LETTER = re.compile(r"[^\W\d_]")
 

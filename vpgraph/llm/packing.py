@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +25,62 @@ from ..session import cut
 #: Pieces packed together in one task, at most about so many.
 GROUP_ROWS = 20_000
 #: Distinct words that a task remembers with their token ids.
-REMEMBERED = 300_000
+REMEMBERED = 1_200_000
 
 
 class WordwiseEncoder:
-    """Token ids of whole texts, for tokenizers that never join text across blanks or new lines.
+    """Token ids of whole texts, for tokenizers that join neither letters with marks nor text across blanks.
 
     Each stretch between blanks is tokenised once and remembered.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.folds = self._ids("ABC") == self._ids("abc")
+        # a special token sets words apart, so that many are tokenised in one call
+        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark, self.mark_text = special[0] if special else (None, "")
+        self.marks = {x: self._ids(x.decode()) for x in (b",", b".")}
+        self.known = {b"": b"", **self.marks}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = {x for x in words if x[-1:] in self.marks and x[-2:-1].isalpha()}
+        plain = [x for x in (words - marked) | {x[:-1] for x in marked} if x not in self.known]
+        if self.mark is None or any(b"<|" in x for x in plain):
+            self.known.update((x, self._ids(x.decode())) for x in plain)
+        elif plain:
+            data = self._ids(self.mark_text.join(x.decode() for x in plain))
+            edges = np.flatnonzero(np.frombuffer(data, "<u4") == self.mark) * 4
+            for word, low, high in zip(plain, [0, *(edges + 4).tolist()], [*edges.tolist(), len(data)]):
+                self.known[word] = data[low:high]
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
-        parts = text.replace("\n", " ").split(" ")
-        if new := [x for x in dict.fromkeys(parts) if x not in self.known]:
+        data = text.encode()
+        if self.folds and b"<|" not in data:  # special tokens are spelt in small letters
+            data = data.lower()
+        parts = data.replace(b"\n", b" ").split(b" ")
+        new = set(parts) - self.known.keys()
+        if new:
             if len(self.known) > REMEMBERED:
-                self.known = {"": b""}
-                new = list(dict.fromkeys(parts))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+                self.known = {b"": b"", **self.marks}
+                new = set(parts) - self.known.keys()
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
 
+#: Kept by a worker from task to task.
+_encoder = cache(WordwiseEncoder)
+
+
 def _pieces(path: str, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordwiseEncoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, piece, size, crc = [], [], [], []
             for row, text in enumerate(batch.column("text")):
@@ -107,8 +136,9 @@ def exchange(bins: list[list[int]], sizes: Sequence[int], room: int) -> list[lis
     Each step gives a fuller bin the largest gain that it has room for.
     """
     fills = [sum(sizes[x] for x in b) for b in bins]
+    least = -(-sum(fills) // room)
     order = sorted((i for i in range(len(bins)) if fills[i] < room), key=fills.__getitem__)
-    while len(order) > 1:
+    while len(order) > 1 and sum(map(bool, bins)) > least:
         source = order.pop(0)
         moved = True
         while moved and bins[source]:

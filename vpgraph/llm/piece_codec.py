@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from ..session import cut
 
 CHUNK = 50_000
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 #: A piece that ends ``over`` characters beyond an edge.
 Edge = tuple[int, str]
@@ -138,13 +139,17 @@ class PieceCodec:
         return b"".join(reversed(parts))
 
 
+#: Kept by a worker from task to task.
+_codec = cache(PieceCodec)
+
+
 def _arrays(codes: list[bytes]) -> pa.Array:
     return pa.array([np.frombuffer(x, "<i4") for x in codes], pa.list_(pa.int32()))
 
 
 def _encode_whole(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
+        codec = _codec(path)
         for batch in batches:
             codes = [codec.encode(" " + t if (t := x.as_py()) else "") for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.zeros(len(codes), np.int32)), _arrays(codes)], ["id", "part", "ids"])
@@ -156,7 +161,7 @@ def _matrices(path: str):
     edge = pa.struct([("over", pa.int32()), ("piece", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
+        codec = _codec(path)
         for batch in batches:
             rows = [codec.matrix(*(batch.column(c)[i].as_py() for c in ("before", "body", "after"))) for i in range(batch.num_rows)]
             pairs = [[{"a": {"over": a[0], "piece": a[1]}, "b": {"over": b[0], "piece": b[1]}} for a, b in row] for row in rows]
@@ -188,7 +193,7 @@ def _join_edges(rows: pa.Table) -> pa.Table:
 
 def _encode_chunks(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
+        codec = _codec(path)
         for batch in batches:
             rows = batch.select(["body", "after", "a_over", "a_piece", "b_over", "b_piece"]).to_pylist()
             codes = [codec.between(r["body"], r["after"], (r["a_over"], r["a_piece"]), (r["b_over"], r["b_piece"])) for r in rows]
@@ -240,7 +245,7 @@ def decode(encoded: DataFrame, model: str | None = None, id: str = "doc_id") ->
     kind = encoded.schema[id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
+        codec = _codec(path)
         for batch in batches:
             texts = [codec.decode(x.values.to_numpy()) for x in batch.column("ids")]
             texts = [t[1:] if part == 0 else t for t, part in zip(texts, batch.column("part").to_pylist())]
