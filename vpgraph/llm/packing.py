@@ -65,17 +65,18 @@ class WordwiseEncoder:
         if self.folds and b"<|" not in data:  # special tokens are spelt in small letters
             data = data.lower()
         parts = data.replace(b"\n", b" ").split(b" ")
-        new = set(parts) - self.known.keys()
-        if new:
+        if new := {x for x in parts if x not in self.known}:
             if len(self.known) > REMEMBERED:
                 self.known = {b"": b"", **self.marks}
-                new = set(parts) - self.known.keys()
+                new = set(parts)
             self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
 
-#: Kept by a worker from task to task.
-_encoder = cache(WordwiseEncoder)
+@cache
+def _encoder(path: str) -> WordwiseEncoder:
+    """Kept by a worker from task to task."""
+    return WordwiseEncoder(path)
 
 
 def _pieces(path: str, end_id: int, length: int):

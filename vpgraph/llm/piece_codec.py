@@ -139,8 +139,10 @@ class PieceCodec:
         return b"".join(reversed(parts))
 
 
-#: Kept by a worker from task to task.
-_codec = cache(PieceCodec)
+@cache
+def _codec(path: str) -> PieceCodec:
+    """Kept by a worker from task to task."""
+    return PieceCodec(path)
 
 
 def _arrays(codes: list[bytes]) -> pa.Array:
