@@ -40,6 +40,9 @@ class WordwiseEncoder:
         # a special token sets words apart, so that many are tokenised in one call
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark, self.mark_text = special[0] if special else (None, "")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.closes = np.array([bool(suffix) and str(x).endswith(suffix) for x in names])
         self.marks = {x: self._ids(x.decode()) for x in (b",", b".")}
         self.known = {b"": b"", **self.marks}
 
@@ -49,6 +52,13 @@ class WordwiseEncoder:
     def _learn(self, words: set[bytes]) -> None:
         marked = {x for x in words if x[-1:] in self.marks and x[-2:-1].isalpha()}
         plain = [x for x in (words - marked) | {x[:-1] for x in marked} if x not in self.known]
+        letters = [x for x in plain if x.decode().isalpha()]
+        ids = np.frombuffer(self._ids(" ".join(x.decode() for x in letters)), "<u4")
+        edges = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+        if len(edges) == len(letters):  # each is one word to the tokenizer, and its last token says so
+            data = ids.tobytes()
+            self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *edges.tolist()], edges.tolist()))))
+            plain = [x for x in plain if x not in self.known]
         if self.mark is None or any(b"<|" in x for x in plain):
             self.known.update((x, self._ids(x.decode())) for x in plain)
         elif plain:
