@@ -1,8 +1,8 @@
 """Connected components of undirected graphs held as edge tables.
 
-Every round hooks each node to its smallest neighbour, follows that pointer once
-more, and contracts the edges to the nodes pointed at.  Contracted edges shrink
-fast, so later rounds are cheap; no node's edges are ever gathered in one place.
+Every round hooks each node to its smallest neighbour, follows the pointers to their
+ends by doubling, and contracts the edges to the nodes found there.  At most half the
+nodes are left after a round; no node's edges are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = (
     labels = None
     while labels is None or not rest.isEmpty():
         ends = rest.select(*by, "u", "v").unionAll(rest.select(*by, F.col("v").alias("u"), F.col("u").alias("v")))
-        hooked = cut(ends.groupBy(*by, "u").agg(F.min("v").alias("m")).select(*by, "u", F.least("u", "m").alias("p")))
-        # a hook leads to a smaller node each time, so following it twice stays in the component
-        further = hooked.select(*by, F.col("u").alias("p"), F.col("p").alias("q"))
-        up = cut(hooked.join(further, [*by, "p"], "left").select(*by, "u", F.coalesce("q", "p").alias("p")))
+        up = cut(ends.groupBy(*by, "u").agg(F.min("v").alias("m")).select(*by, "u", F.least("u", "m").alias("p"), F.lit(True).alias("moved")))
+        while not up.where("moved").isEmpty():  # each step doubles the distance that a pointer spans
+            further = up.select(*by, F.col("u").alias("p"), F.col("p").alias("q"))
+            up = cut(up.join(further, [*by, "p"]).select(*by, "u", F.col("q").alias("p"), (F.col("p") != F.col("q")).alias("moved")))
         if labels is None:
             labels = up.select(*by, F.col("u").alias("node"), F.col("p").alias("component"))
         else:
@@ -48,3 +48,16 @@ def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = (
             .select(*by, F.least("pu", "pv").alias("u"), F.greatest("pu", "pv").alias("v")).distinct()
         )
     return labels
+
+
+def component_sizes(edges: DataFrame) -> DataFrame:
+    """Every node's component within its predicate and the component's node count: ``(pred, id, component, size)``."""
+    found = connected_components(edges, "sub", "obj", by=["pred"])
+    sizes = cut(found.groupBy("pred", "component").agg(F.count(F.lit(1)).alias("size")))
+    return found.join(sizes, ["pred", "component"]).select("pred", F.col("node").alias("id"), "component", "size")
+
+
+def size_counts(components: DataFrame) -> DataFrame:
+    """How many components have each size: ``(pred, size, components)``."""
+    own = components.where(F.col("id") == F.col("component"))
+    return own.groupBy("pred", "size").agg(F.count(F.lit(1)).alias("components"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import both_ends, has_null_end
+from ..session import cut
 
 
 def distinct_edges(triples: DataFrame) -> DataFrame:
@@ -82,6 +83,23 @@ def node_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def degree_distribution(edges: DataFrame) -> DataFrame:
+    """How many nodes have each out-degree and in-degree: ``(pred, degree, out_nodes, in_nodes)``."""
+    deg = node_degrees(edges).groupBy("pred", "out_deg", "in_deg").agg(F.count(F.lit(1)).alias("n"))
+    either = deg.select(
+        "pred",
+        F.explode(
+            F.array(
+                F.struct(F.col("out_deg").alias("degree"), F.col("n").alias("o"), F.lit(0).cast("long").alias("i")),
+                F.struct(F.col("in_deg").alias("degree"), F.lit(0).cast("long").alias("o"), F.col("n").alias("i")),
+            )
+        ).alias("r"),
+    )
+    return either.groupBy("pred", F.col("r.degree").alias("degree")).agg(
+        F.sum("r.o").alias("out_nodes"), F.sum("r.i").alias("in_nodes")
+    )
+
+
 def top_in_degree_nodes(edges: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nodes with the most incoming edges per predicate, ties by smaller id.
 
@@ -161,15 +179,16 @@ def dense_index(df: DataFrame, group: str, order: list[str], name: str = "idx")
     group in one task, which fails when one predicate holds a third of the
     rows.  Instead the rows are range-partitioned on ``(group, *order)``, each
     range numbers its own rows, and per-range offsets (one row per range and
-    group) are summed and added back.
+    group) are summed and added back.  The numbered rows are materialised once:
+    range bounds come from a sample, so a second evaluation could cut elsewhere.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, group, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range", group).orderBy(*order)) - 1
+    local = cut(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", group).orderBy(*order)) - 1)
     )
-    sizes = ranged.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = local.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     # One offset row per (range, group): at most ranges + groups rows.

@@ -273,21 +273,6 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     return ExactLevels(lv, summary)
 
 
-def path_summary(result: PeelResult) -> DataFrame:
-    """Per predicate with edges: ``(pred, cyclic, longest)``.
-
-    ``longest`` is the exact longest path of an acyclic predicate; for a cyclic
-    one it is null.  With a round limit ``k``, an open predicate has
-    ``longest`` null and ``cyclic`` null (its longest walk is at least ``k+1``).
-    """
-    o = F.col("outcome")
-    return result.outcome.select(
-        "pred",
-        F.when(o == STALLED, True).when(o == DONE, False).alias("cyclic"),
-        F.when(o == DONE, F.col("rounds") + 1).cast("int").alias("longest"),
-    )
-
-
 def bounded_walk_lengths(edges: DataFrame, k: int) -> DataFrame:
     """Per predicate with edges: longest walk length capped at ``k``.
 

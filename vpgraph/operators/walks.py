@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import keep_larger, send_if_longer
 from ..session import cut
 from .edges import max_node, node_set
-from .peeling import DONE, peel
+from .peeling import exact_levels
 from .pregel import pregel
 
 
@@ -33,7 +33,7 @@ def seeded_walk_values(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     """
     frontier = cut(seeds.select("pred", "id"))
     parts = [frontier.withColumn("val", F.lit(0))]
-    e = edges.select("pred", "sub", "obj")
+    e = cut(edges.select("pred", "sub", "obj"))
     for r in range(1, k + 1):
         step = frontier.withColumnRenamed("id", "sub").join(e, ["pred", "sub"]).select("pred", F.col("obj").alias("id"))
         frontier = cut(step.distinct())
@@ -50,7 +50,7 @@ def reachable_edges(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Edges whose subject is reachable from the predicate's seed (breadth-first, to a fixpoint)."""
     visited = cut(seeds.select("pred", "id"))
     frontier = visited
-    e = edges.select("pred", "sub", "obj")
+    e = cut(edges.select("pred", "sub", "obj"))
     while True:
         step = frontier.withColumnRenamed("id", "sub").join(e, ["pred", "sub"]).select("pred", F.col("obj").alias("id")).distinct()
         new = cut(step.join(visited, ["pred", "id"], "left_anti"))
@@ -68,11 +68,10 @@ def seeded_longest_paths(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame,
     node reachable from the seed (seed included, ``val`` 0) of predicates with
     no reachable cycle; ``outcome`` is ``(pred, cyclic, longest)`` for every
     predicate with a seed.  The reachable subgraph has the seed as its only
-    source, so peeling it yields each node's longest distance from the seed.
+    source, so a node's exact level is its longest distance from the seed.
     """
-    sub = reachable_edges(edges, seeds)
-    res = peel(sub)
-    status = res.outcome.select("pred", (F.col("outcome") != DONE).alias("cyclic"), (F.col("rounds") + 1).alias("longest"))
+    exact = exact_levels(cut(reachable_edges(edges, seeds)))
+    status = cut(exact.summary)
     outcome = (
         seeds.select("pred")
         .join(status, "pred", "left")
@@ -83,7 +82,7 @@ def seeded_longest_paths(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame,
         )
     )
     ok = outcome.where(~F.col("cyclic")).select("pred")
-    lv = res.levels().join(ok, "pred", "left_semi")
+    lv = exact.levels.join(ok, "pred", "left_semi")
     seed_only = seeds.select("pred", "id", F.lit(0).alias("lvl")).join(ok, "pred", "left_semi")
     values = lv.unionByName(seed_only).groupBy("pred", "id").agg(F.max("lvl").cast("int").alias("val"))
     return values, outcome

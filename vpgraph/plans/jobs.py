@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import REPORT_COLUMNS, both_ends, has_null_end
 from ..operators import edges as ops
-from ..operators import lists, peeling, walks
-from ..session import work_dir
+from ..operators import components, lists, peeling, walks
+from ..session import cut, work_dir
 from ..sources import vp_store
 from ..sources.report_store import ReportSink, export_report_csv, read_report_csv
 from ..sources.tables import read_done_list, read_pred_dict, read_triples
@@ -199,6 +199,18 @@ def predicate_shape_profile_job(spark: SparkSession, data_dir: str) -> DataFrame
 # --------------------------------------------------------------------------- paths and levels
 
 
+def degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many nodes of each predicate have each in-degree and out-degree."""
+    return ops.degree_distribution(edges_of(spark, data_dir))
+
+
+def weakly_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every node; the number of components of each size is written beside the job's other tables."""
+    found = cut(components.component_sizes(edges_of(spark, data_dir)))
+    components.size_counts(found).write.parquet(work_dir(spark, "component-size-counts"))
+    return found
+
+
 def cyclic_predicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = triples(spark, data_dir)
     return peeling.cyclic_predicates(ops.distinct_edges(t), t.select("pred"))
@@ -266,12 +278,12 @@ def vertex_program_general_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_comparison_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predicate: walk capped at 10 and 20, max-id seeded at 20, exact, cyclic.
 
-    One full peel gives the exact length and cyclicity; the capped walks
-    follow from it (``min(k, exact)``, or ``k`` on a cycle).  The seeded walk
+    The exact levels give the length and cyclicity; the capped walks follow
+    from them (``min(k, exact)``, or ``k`` on a cycle).  The seeded walk
     runs its own frontier loop.
     """
-    e = edges_of(spark, data_dir)
-    summary = peeling.path_summary(peeling.peel(e))
+    e = cut(edges_of(spark, data_dir))
+    summary = peeling.exact_levels(e).summary
     seeded = walks.seeded_walk_values(e, walks.max_id_seeds(e), 20).groupBy("pred").agg(F.max("val").alias("seed20"))
 
     def cap(k: int):
@@ -385,14 +397,6 @@ def vp_store_dedup_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vp_store.read_vp_all(spark, root)
 
 
-def clean_edges(df: DataFrame) -> DataFrame:
-    return df.where(both_ends())
-
-
-def report_sink_read(spark: SparkSession, path: str) -> DataFrame:
-    return ReportSink(spark, path).read()
-
-
 def graph_vertices_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge ends plus every id from 0 to the largest id, the fillers as id ranges."""
     return ops.filled_vertex_ranges(edges_of(spark, data_dir))

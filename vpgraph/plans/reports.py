@@ -12,8 +12,8 @@ Status values: ``EMPTY`` (no rows; edges 0, nodes 0, longest_path -1),
 
 All predicates are computed together in one distributed loop.  Each
 predicate's row is appended to the report folder as soon as its value is
-known (a per-round write of the predicates that just finished), so an
-interruption keeps every finished row, and a restart computes only the
+known (with capped walks a write per round of the predicates that just finished,
+with exact paths one at the end), so an interruption keeps every finished row, and a restart computes only the
 predicates missing from the folder.
 """
 
@@ -30,14 +30,12 @@ from ..functions.columns import (
     EMPTY,
     INVALID_NULL,
     OK,
-    REPORT_COLUMNS,
     REPORT_SCHEMA,
     SEED_ABSENT,
-    both_ends,
     has_null_end,
 )
 from ..operators.edges import distinct_edges, node_set
-from ..operators.peeling import DONE, OPEN, STALLED, peel
+from ..operators.peeling import DONE, exact_levels, peel
 from ..operators.walks import fixed_seeds, max_id_seeds, seeded_longest_paths
 from ..session import cut
 from ..sources.report_store import ReportSink, upsert_report
@@ -126,22 +124,21 @@ def compute_report(
         c = counts[p]
         return (p, c.edges, c.nodes, longest, status)
 
-    if method in (BOUNDED, EXACT):
-        if method == BOUNDED and k is None:
+    if method == EXACT:
+        # Chains are contracted, so the rounds don't grow with their length; all predicates end together.
+        run.emit([row(r.pred, r.longest, CYCLIC if r.cyclic else OK) for r in exact_levels(edges).summary.collect()])
+    elif method == BOUNDED:
+        if k is None:
             raise ValueError("the bounded method needs a cap k")
-        cap = k if method == BOUNDED else None
 
         def finished(batch: list[tuple[str, str, int]]) -> None:
             out = []
             for p, outcome, r in batch:
-                if method == EXACT:
-                    out.append(row(p, None, CYCLIC) if outcome == STALLED else row(p, r + 1, OK))
-                else:
-                    value = min(r + 1, cap) if outcome == DONE else cap
-                    out.append(row(p, value, CAPPED if value == cap else OK))
+                value = min(r + 1, k) if outcome == DONE else k
+                out.append(row(p, value, CAPPED if value == k else OK))
             run.emit(out)
 
-        peel(edges, max_rounds=None if cap is None else max(cap - 1, 0), on_finished=finished)
+        peel(edges, max_rounds=max(k - 1, 0), on_finished=finished)
     elif method == MAX_ID_SEED:
         if k is None:
             raise ValueError("the max-id seeded method needs a round limit k")
@@ -264,14 +261,6 @@ def table_report(
     return rows_to_report(spark, rows)
 
 
-def report_columns(df: DataFrame) -> DataFrame:
-    return df.select(*REPORT_COLUMNS)
-
-
-def valid_edges_only(triples: DataFrame) -> DataFrame:
-    return triples.where(both_ends())
-
-
 def refresh_after_append(
     spark: SparkSession,
     store_root: str,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.columns import REPORT_COLUMNS, REPORT_SCHEMA
 from .vp_store import _hadoop_path, path_exists
@@ -42,15 +42,6 @@ class ReportSink:
         return {r.pred for r in self.read().select("pred").distinct().collect()}
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append report rows to ``path`` as parquet or CSV (with a header)."""
-    w = df.select(*REPORT_COLUMNS).write.mode("append")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.format(fmt).save(path)
-
-
 def export_report_csv(df: DataFrame, path: str) -> None:
     """Write a report as a CSV folder with a header line; a null becomes an empty field."""
     df.select(*REPORT_COLUMNS).write.mode("overwrite").option("header", True).csv(path)
@@ -61,27 +52,32 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
 
 
+def _recover(spark: SparkSession, path: str) -> None:
+    """Bring back the last version of a report whose replacement stopped halfway."""
+    fs, current = _hadoop_path(spark, path)
+    if fs.exists(current):
+        return
+    _, pattern = _hadoop_path(spark, f"{path.rstrip('/')}.previous-*")
+    if found := sorted(s.getPath().toString() for s in fs.globStatus(pattern) or []):
+        fs.rename(_hadoop_path(spark, found[-1])[1], current)
+
+
 def upsert_report(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
     """Merge ``fresh`` report rows into the report at ``path``, keyed by ``pred``.
 
-    Fresh rows replace old rows of the same predicate; other old rows stay.
-    The merged table is written beside the old one and then swapped in, so
-    merging the same fresh rows again changes nothing.  Returns the report.
+    Fresh rows replace old rows of the same predicate; other old rows stay, so
+    merging the same fresh rows again changes nothing.  The merged table is written
+    beside the old one, which is then set aside as ``<path>.previous-<time>`` and
+    never deleted; after a stop in between, the next merge brings it back first.
     """
+    _recover(spark, path)
     sink = ReportSink(spark, path)
     fresh = fresh.select(*REPORT_COLUMNS)
     merged = sink.read().join(fresh.select("pred"), "pred", "left_anti").unionByName(fresh)
     staged = f"{path.rstrip('/')}.upsert-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(staged)
-    fs, old = _hadoop_path(spark, path)
-    _, new = _hadoop_path(spark, staged)
-    if fs.exists(old):
-        fs.delete(old, True)
-    fs.rename(new, old)
+    fs, current = _hadoop_path(spark, path)
+    if fs.exists(current):
+        fs.rename(current, _hadoop_path(spark, f"{path.rstrip('/')}.previous-{time.time_ns():020d}")[1])
+    fs.rename(_hadoop_path(spark, staged)[1], current)
     return sink.read()
-
-
-def refresh_report(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    """Replace the rows of the ``touched`` predicates with ``fresh`` ones; keep the rest."""
-    fresh = fresh.join(touched.select("pred").distinct(), "pred", "left_semi")
-    return upsert_report(spark, path, fresh.select(*REPORT_COLUMNS).where(F.col("pred").isNotNull()))

@@ -32,6 +32,7 @@ from ..functions.columns import (
     both_ends,
     has_null_end,
 )
+from ..session import cut
 
 EDGE_SCHEMA = T.StructType([T.StructField("sub", T.LongType()), T.StructField("obj", T.LongType())])
 
@@ -95,6 +96,8 @@ def _move_partition_output(spark: SparkSession, staged: str, root: str, column:
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
         value = unquote(name[len(prefix):])
+        if not _visible(value):
+            raise ValueError(f"predicate id {value!r} can't name a folder: readers pass over names that start with _ or .")
         target = _child(spark, root, value)
         fs.mkdirs(target)
         for part in fs.listStatus(status.getPath()):
@@ -117,6 +120,7 @@ def write_into_folders(df: DataFrame, root: str) -> list[str]:
     staged = f"{root.rstrip('/')}/{_STAGE_PREFIX}{uuid.uuid4().hex[:12]}"
     (
         df.select("pred", F.col("sub").cast("long"), F.col("obj").cast("long"))
+        .hint("rebalance", F.col("pred"))  # few files per predicate, and several tasks for a large one
         .write.mode("errorifexists")
         .partitionBy("pred")
         .parquet(staged)
@@ -200,13 +204,15 @@ def vp_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _folder_schema_status(spark: SparkSession, folder: VpFolder) -> str | None:
-    """``BAD_SCHEMA`` / ``UNREADABLE`` from the folder's footer, else None."""
+    """``BAD_SCHEMA`` / ``UNREADABLE`` from the footers of the folder's files, else None."""
     try:
-        schema = spark.read.parquet(folder.path).schema
+        schema = spark.read.option("mergeSchema", True).parquet(folder.path).schema
     except Exception as exc:  # a file that is not parquet fails at footer reading
         msg = str(exc)
         if "UNABLE_TO_INFER_SCHEMA" in msg:
             return None  # a folder without data files is an empty table
+        if "CANNOT_MERGE" in msg:
+            return BAD_SCHEMA  # files of one folder disagree on a type
         return UNREADABLE
     fields = {f.name: f.dataType for f in schema.fields}
     for name in ("sub", "obj"):
@@ -215,50 +221,46 @@ def _folder_schema_status(spark: SparkSession, folder: VpFolder) -> str | None:
     return None
 
 
+def _trial(spark: SparkSession, folders: list[VpFolder]) -> set[str]:
+    """Read every value of the folders; the predicates in which a column never has one."""
+    values = F.bit_xor(F.xxhash64("sub", "obj")).alias("values")
+    seen = read_vp_folders(spark, folders).groupBy("pred").agg(F.count("sub").alias("subs"), F.count("obj").alias("objs"), values)
+    return {r.pred for r in seen.collect() if not r.subs or not r.objs}
+
+
 def split_readable(spark: SparkSession, folders: list[VpFolder]) -> tuple[list[VpFolder], dict[str, str]]:
     """Separate folders that scan cleanly from those that do not.
 
-    First tries one scan of everything; only if that fails is each folder
-    checked (footer, then a row count) to isolate the bad ones.
+    First tries one scan of all values; only if that fails is each folder
+    read by itself to isolate the bad ones.  A missing column reads as nulls,
+    so folders without any value in a column have their columns checked.
     """
+    bad: dict[str, str] = {}
     try:
-        read_vp_folders(spark, folders).groupBy("pred").count().collect()
-        return folders, {}
+        empty = _trial(spark, folders)
+        suspects = [f for f in folders if f.pred in empty]
     except Exception:
-        pass
-    good, bad = [], {}
-    for folder in folders:
+        suspects = folders
+    for folder in suspects:
         status = _folder_schema_status(spark, folder)
         if status is None:
             try:
-                read_vp_folders(spark, [folder]).count()
+                _trial(spark, [folder])
             except Exception:
                 status = UNREADABLE
-        if status is None:
-            good.append(folder)
-        else:
+        if status is not None:
             bad[folder.pred] = status
-    return good, bad
+    return [f for f in folders if f.pred not in bad], bad
 
 
 def validate_vp_store(spark: SparkSession, root: str) -> DataFrame:
     """Check every folder: readable, ``sub``/``obj`` integral columns, counts and a status.
 
     Columns: ``pred, rows, distinct_rows, null_end_rows, self_loop_rows, status``.
-    Schemas are checked per folder from parquet footers; the counts come from
-    one scan of all well-formed folders.
+    The counts come from one scan of all well-formed folders.
     """
     folders = list_vp_folders(spark, root)
-    schema_bad = {}
-    checked = []
-    for folder in folders:
-        status = _folder_schema_status(spark, folder)
-        if status is None:
-            checked.append(folder)
-        else:
-            schema_bad[folder.pred] = status
-    good, scan_bad = split_readable(spark, checked)
-    bad = {**schema_bad, **scan_bad}
+    good, bad = split_readable(spark, folders)
     rows = read_vp_folders(spark, good)
     # Exact distinct rows: aggregate repeats map-side first, then count per predicate.
     per_row = rows.groupBy("pred", "sub", "obj").agg(F.count(F.lit(1)).alias("n"))
@@ -336,21 +338,15 @@ def merge_into_store(batch: DataFrame, root: str, quarantine_root: str, batch_id
     clean, bad = split_null_ends(batch)
     bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch_id={batch_id}")
     incoming = clean.select("pred", "sub", "obj").distinct()
-    existing_folders = list_vp_folders(spark, root) if _exists(spark, root) else []
-    touched = incoming.select("pred").distinct()
-    if existing_folders:
-        stored = read_vp_folders(spark, existing_folders).join(touched, "pred", "left_semi")
+    touched = {r.pred for r in incoming.select("pred").distinct().collect()}
+    folders = [f for f in list_vp_folders(spark, root) if f.pred in touched] if _exists(spark, root) else []
+    if folders:
+        stored = read_vp_folders(spark, folders)
         fresh = incoming.join(stored, ["pred", "sub", "obj"], "left_anti")
     else:
         fresh = incoming
     # Materialise before the files move: the anti-join reads the folders being appended to.
-    staged_root = f"{root.rstrip('/')}/{_STAGE_PREFIX}merge-{uuid.uuid4().hex[:12]}"
-    fresh.write.parquet(staged_root)
-    fresh_df = spark.read.parquet(staged_root)
-    written = write_into_folders(fresh_df, root)
-    fs, p = _hadoop_path(spark, staged_root)
-    fs.delete(p, True)
-    return written
+    return write_into_folders(cut(fresh), root)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
