@@ -136,7 +136,7 @@ def test_packing_places_every_token_once(docs, none):
 
 
 def test_exchanges_empty_a_bin():
-    sizes = [6, 2, 5, 3, 4]
+    sizes = [6, 2, 5, 2, 3]
     bins = packing.exchange([[0, 1], [2, 3], [4]], sizes, 10)
     assert sorted(map(sorted, bins)) == [[0, 4], [1, 2, 3]]
 
