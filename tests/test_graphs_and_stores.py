@@ -120,10 +120,12 @@ def test_stopped_report_goes_on(spark, tmp_path):
     assert before <= {p.name for p in (tmp_path / "report").glob("part-*")}
 
 
-def test_upsert_survives_a_stop(spark, tmp_path):
+def test_upsert_leaves_written_rows_alone(spark, tmp_path):
     path = tmp_path / "report"
     rows = lambda *x: reports.rows_to_report(spark, list(x))
     upsert_report(spark, str(path), rows(("a", 1, 2, 1, "OK"), ("b", 1, 2, 1, "OK")))
-    path.rename(tmp_path / "report.previous-00000000000000000001")  # as if stopped before the new version came in
-    got = upsert_report(spark, str(path), rows(("b", 5, 6, 3, "OK")))
-    assert sorted((r.pred, r.edges) for r in got.collect()) == [("a", 1), ("b", 5)]
+    before = {p.name: p.read_bytes() for p in path.glob("part-*")}
+    for _ in range(2):
+        got = upsert_report(spark, str(path), rows(("b", 5, 6, 3, "OK"), ("c", 7, 8, None, "CYCLIC")))
+        assert sorted((r.pred, r.edges) for r in got.collect()) == [("a", 1), ("b", 5), ("c", 7)]
+    assert all((path / name).read_bytes() == data for name, data in before.items())

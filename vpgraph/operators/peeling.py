@@ -73,9 +73,7 @@ class PeelResult:
             .select(
                 "pred",
                 "id",
-                F.when(F.col("blocked").isNull(), F.coalesce(F.col("in_lvl"), F.lit(0)))
-                .cast("int")
-                .alias("lvl"),
+                F.when(F.col("blocked").isNull(), F.greatest(F.col("in_lvl"), F.lit(0))).alias("lvl"),
             )
         )
 
@@ -179,18 +177,19 @@ def _jump_chains(edges: DataFrame) -> DataFrame:
 
     Returns ``(pred, id, anc, d)`` for each node with in-degree 1: ``anc`` is
     the first node up its chain of single in-edges whose in-degree is not 1
-    (a source or a merge point) and ``d`` the number of edges to it; ``anc``
-    is null when the chain never reaches one (it runs round a cycle).
+    (a source or a merge point) and ``d`` the weight of the edges to it; ``anc``
+    is null when the chain never reaches one (it runs round a cycle).  A node
+    entered by a negative weight counts as a junction, as a path may begin there.
 
     Pointer doubling: every round each unresolved node adds its pointer's
     distance and takes its pointer's pointer, so a chain of length ``L`` is
     resolved in about ``log2(L)`` rounds, one job each.  A round that resolves
     nothing leaves only nodes on or below a pure cycle, and ends the loop.
     """
-    indeg = edges.groupBy("pred", F.col("obj").alias("id")).agg(F.count(F.lit(1)).alias("indeg"))
-    single = indeg.where(F.col("indeg") == 1).select("pred", "id")
+    indeg = edges.groupBy("pred", F.col("obj").alias("id")).agg(F.count(F.lit(1)).alias("indeg"), F.min("w").alias("least"))
+    single = indeg.where("indeg = 1 and least >= 0").select("pred", "id")
     links = edges.join(single.withColumnRenamed("id", "obj"), ["pred", "obj"], "left_semi").select(
-        "pred", F.col("obj").alias("id"), F.col("sub").alias("anc"), F.lit(1).cast("long").alias("d")
+        "pred", F.col("obj").alias("id"), F.col("sub").alias("anc"), F.col("w").alias("d")
     )
     state = cut(links.withColumn("open", F.lit(True)))
     pending = None
@@ -218,8 +217,8 @@ def _jump_chains(edges: DataFrame) -> DataFrame:
 class ExactLevels:
     """Exact levels of every node and a per-predicate summary.
 
-    ``levels``: ``(pred, id, lvl)``; ``lvl`` = edges of the longest path ending
-    at the node, null on or downstream of a cycle.
+    ``levels``: ``(pred, id, lvl)``; ``lvl`` = edges (or their weight) of the longest
+    path ending at the node, null on or downstream of a cycle.
     ``summary``: ``(pred, cyclic, longest)`` for every predicate with edges.
     """
 
@@ -230,6 +229,8 @@ class ExactLevels:
 def exact_levels(edges: DataFrame) -> ExactLevels:
     """Exact longest-path levels for all predicates, with chains contracted first.
 
+    ``edges`` is ``(pred, sub, obj[, w])``; without weights every edge counts 1.
+
     Long chains of single in-edges would cost one peeling round per edge.
     They are shortcut by pointer doubling (``_jump_chains``); the peeling then
     runs on the much shallower graph of junctions (sources and merge points)
@@ -239,7 +240,9 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     a junction fed by such a chain gets a self-loop so that peeling marks it,
     and everything below it, as cyclic too.
     """
-    e = edges.select("pred", "sub", "obj")
+    kind = "long" if "w" in edges.columns else "int"
+    w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long").alias("w")
+    e = edges.select("pred", "sub", "obj", w)
     jumps = _jump_chains(e)
     into_junction = e.join(
         jumps.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti"
@@ -249,7 +252,7 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
         "pred",
         F.when(F.col("chained").isNull(), F.col("sub")).when(F.col("a").isNotNull(), F.col("a")).otherwise(F.col("obj")).alias("sub"),
         "obj",
-        F.when(F.col("chained").isNull(), F.lit(1)).when(F.col("a").isNotNull(), F.col("ad") + 1).otherwise(F.lit(1)).cast("long").alias("w"),
+        (F.col("w") + F.coalesce("ad", F.lit(0))).alias("w"),
     )
     contracted = contracted.groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
     junction_lvl = peel(contracted).levels().withColumn("present", F.lit(True))
@@ -264,12 +267,12 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     junctions = cut(junctions)
     chained = jumps.join(
         junctions.select("pred", F.col("id").alias("anc"), F.col("lvl").alias("alvl")), ["pred", "anc"], "left"
-    ).select("pred", "id", (F.col("alvl") + F.col("d")).cast("int").alias("lvl"))
-    lv = cut(junctions.select("pred", "id", F.col("lvl").cast("int").alias("lvl")).unionByName(chained))
+    ).select("pred", "id", (F.col("alvl") + F.col("d")).cast(kind).alias("lvl"))
+    lv = cut(junctions.select("pred", "id", F.col("lvl").cast(kind).alias("lvl")).unionByName(chained))
     summary = lv.groupBy("pred").agg(
         (F.count(F.lit(1)) > F.count("lvl")).alias("cyclic"),
         F.max("lvl").alias("longest"),
-    ).select("pred", "cyclic", F.when(~F.col("cyclic"), F.col("longest")).cast("int").alias("longest"))
+    ).select("pred", "cyclic", F.when(~F.col("cyclic"), F.col("longest")).alias("longest"))
     return ExactLevels(lv, summary)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import REPORT_COLUMNS, both_ends, has_null_end
 from ..operators import edges as ops
-from ..operators import components, lists, peeling, walks
+from ..operators import components, lists, peeling, reach, statistics, walks
 from ..session import cut, work_dir
 from ..sources import vp_store
 from ..sources.report_store import ReportSink, export_report_csv, read_report_csv
@@ -26,6 +26,8 @@ from . import reports
 TRIPLES = "vp_triples.parquet"
 DICTIONARY = "pred_dict.parquet"
 DONE_LIST = "done_preds.parquet"
+#: Ids of the nodes that all data sets share.
+VOCABULARY = (1, 3500)
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -211,6 +213,43 @@ def weakly_connected_components_job(spark: SparkSession, data_dir: str) -> DataF
     return found
 
 
+def predicate_join_selectivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each predicate's table survives a join with each other one."""
+    return statistics.join_selectivity(edges_of(spark, data_dir))
+
+
+def node_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PageRank of every node within its predicate."""
+    return statistics.pagerank(cut(edges_of(spark, data_dir)))
+
+
+def organisation_member_rollup_job(spark: SparkSession, data_dir: str, member_of: str = "10042", part_of: str = "10051") -> DataFrame:
+    """Members of every organisation, with and without those of its parts."""
+    e = edges_of(spark, data_dir)
+    return reach.rolled_up_members(e.where(F.col("pred") == member_of), e.where(F.col("pred") == part_of))
+
+
+def reachability_from_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many nodes each shared vocabulary node reaches, over the triples and those of the vocabulary itself."""
+    both = triples(spark, data_dir).unionByName(read_triples(spark, _path(data_dir, "vocab_triples.parquet")))
+    e = cut(ops.distinct_edges(both))
+    return reach.reach_counts(e, ops.node_set(e).where(F.col("id").between(*VOCABULARY)))
+
+
+def condensed_path_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest paths between groups of nodes that reach each other; each node's group is written beside the job's other tables."""
+    e = cut(edges_of(spark, data_dir))
+    groups = cut(reach.mutual_groups(e))
+    groups.write.parquet(work_dir(spark, "mutual-groups"))
+    return reach.condensed_paths(e, groups)
+
+
+def weighted_longest_path_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest path of every predicate, by the largest weight known of each edge, or 1."""
+    weights = spark.read.parquet(_path(data_dir, "edge_weights.parquet"))
+    return reports.weighted_report(triples(spark, data_dir), catalogue(spark, data_dir), weights)
+
+
 def cyclic_predicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = triples(spark, data_dir)
     return peeling.cyclic_predicates(ops.distinct_edges(t), t.select("pred"))

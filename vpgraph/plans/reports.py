@@ -261,6 +261,29 @@ def table_report(
     return rows_to_report(spark, rows)
 
 
+def weighted_report(triples: DataFrame, preds: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(pred, edges, nodes, longest_weight, status)`` for the ids in ``preds``, with edges that carry weights.
+
+    ``weights`` is ``(pred, sub, obj, weight)``.  The largest weight of an edge counts; an edge
+    without one weighs 1, and pairs that are no edge are ignored.
+    """
+    edges = cut(distinct_edges(triples))
+    known = weights.groupBy("pred", "sub", "obj").agg(F.max("weight").alias("w"))
+    weighted = edges.join(known, ["pred", "sub", "obj"], "left").select("pred", "sub", "obj", F.coalesce("w", F.lit(1)).cast("long").alias("w"))
+    heaviest = exact_levels(cut(weighted)).summary
+    rows = triples.groupBy("pred").agg(F.count_if(has_null_end()).alias("nulls"))
+    counts = edges.groupBy("pred").agg(F.count("*").alias("edges"))
+    nodes = node_set(edges).groupBy("pred").agg(F.count("*").alias("nodes"))
+    found = preds.select("pred").distinct()
+    for side in (rows, counts, nodes, heaviest):
+        found = found.join(side, "pred", "left")
+    status = F.when(F.col("nulls").isNull(), EMPTY).when(F.col("nulls") > 0, INVALID_NULL).when(F.col("cyclic"), CYCLIC).otherwise(OK)
+    found = found.withColumn("status", status)
+    weight = F.when(F.col("status") == EMPTY, -1).when(F.col("status") == OK, F.col("longest")).cast("long")
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return found.select("pred", none("edges"), none("nodes"), weight.alias("longest_weight"), "status")
+
+
 def refresh_after_append(
     spark: SparkSession,
     store_root: str,

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import time
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import REPORT_COLUMNS, REPORT_SCHEMA
-from .vp_store import _hadoop_path, path_exists
+from .vp_store import path_exists
 
+_STORED = T.StructType([*REPORT_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 class ReportSink:
     """A report folder that rows are appended to.
@@ -17,6 +19,7 @@ class ReportSink:
     Appends never rewrite or drop earlier files; each append is one Spark
     write, committed atomically, so a row that was saved survives any later
     failure.  The set of predicates already present is the resume state.
+    Of a predicate's rows, readers see those of its latest version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,8 +29,8 @@ class ReportSink:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def append(self, df: DataFrame) -> None:
-        df.select(*REPORT_COLUMNS).write.mode("append").parquet(self.path)
+    def append(self, df: DataFrame, version: int = 0) -> None:
+        df.select(*REPORT_COLUMNS, F.lit(version).cast("long").alias("version")).write.mode("append").parquet(self.path)
 
     def append_rows(self, rows: list[tuple]) -> None:
         self.append(self.spark.createDataFrame(rows, REPORT_SCHEMA))
@@ -35,7 +38,9 @@ class ReportSink:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.path)
+        rows = self.spark.read.schema(_STORED).parquet(self.path)
+        latest = F.max(F.coalesce("version", F.lit(0))).over(Window.partitionBy("pred"))
+        return rows.withColumn("latest", latest).where("coalesce(version, 0) = latest").select(*REPORT_COLUMNS)
 
     def reported_preds(self) -> set[str]:
         """Predicates already in the report (one small row each)."""
@@ -52,32 +57,13 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
 
 
-def _recover(spark: SparkSession, path: str) -> None:
-    """Bring back the last version of a report whose replacement stopped halfway."""
-    fs, current = _hadoop_path(spark, path)
-    if fs.exists(current):
-        return
-    _, pattern = _hadoop_path(spark, f"{path.rstrip('/')}.previous-*")
-    if found := sorted(s.getPath().toString() for s in fs.globStatus(pattern) or []):
-        fs.rename(_hadoop_path(spark, found[-1])[1], current)
-
-
 def upsert_report(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
     """Merge ``fresh`` report rows into the report at ``path``, keyed by ``pred``.
 
-    Fresh rows replace old rows of the same predicate; other old rows stay, so
-    merging the same fresh rows again changes nothing.  The merged table is written
-    beside the old one, which is then set aside as ``<path>.previous-<time>`` and
-    never deleted; after a stop in between, the next merge brings it back first.
+    Fresh rows are appended as a later version and hide the earlier rows of their
+    predicates; nothing already written is touched.  Merging the same rows again changes
+    nothing that a reader sees.
     """
-    _recover(spark, path)
     sink = ReportSink(spark, path)
-    fresh = fresh.select(*REPORT_COLUMNS)
-    merged = sink.read().join(fresh.select("pred"), "pred", "left_anti").unionByName(fresh)
-    staged = f"{path.rstrip('/')}.upsert-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(staged)
-    fs, current = _hadoop_path(spark, path)
-    if fs.exists(current):
-        fs.rename(current, _hadoop_path(spark, f"{path.rstrip('/')}.previous-{time.time_ns():020d}")[1])
-    fs.rename(_hadoop_path(spark, staged)[1], current)
+    sink.append(fresh, version=time.time_ns())
     return sink.read()
