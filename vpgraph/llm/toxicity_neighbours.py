@@ -10,13 +10,14 @@ probability by a monotone curve fitted on the examples themselves, each left out
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import cut
 from . import text_hash
@@ -193,13 +194,13 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, words: i
     return model
 
 
-def _scores(model):
+def _scores(model, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: Neighbours = model.value
         quiet = None
         for batch in batches:
             scores, evidence = [], []
-            for terms in _terms(batch.column("text").to_pylist()):
+            for terms in _terms(batch.column("text").cast(pa.binary()).to_pylist()):
                 places, times = _known(terms, index.words)
                 if len(places) or quiet is None:
                     rows, cosines = index.nearest(*index.vector(places, times))
@@ -210,23 +211,26 @@ def _scores(model):
                     found = quiet
                 scores.append(found[0])
                 evidence.append(found[1])
-            kind = pa.list_(batch.column("id").type)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["id", "score", "evidence"])
+            found = [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(batch.column("id").type))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *found], [*keep, "score", "evidence"])
 
     return run
 
 
-def score(docs: DataFrame, model: Neighbours) -> DataFrame:
-    """The probability that each document is toxic, and the ids of its nearest examples: ``(id, score, evidence)``.
+def score(docs: DataFrame, model: Neighbours, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """The probability that each document is toxic, and the ids of its nearest examples: ``(*keep, score, evidence)``.
 
-    Null and empty texts score like other documents without telling words.  Without any
-    example all scores are 0.
+    ``docs`` has ``id`` and ``text``; ``keep`` names the columns to pass on, so that rows can be
+    chosen by their score without a join.  Null and empty texts score like other documents
+    without telling words.  Without any example all scores are 0.
     """
-    kind = docs.schema["id"].dataType.simpleString()
+    kind = docs.schema["id"].dataType
     if model.curve is None:
-        return docs.select("id", F.lit(0.0).alias("score"), F.array().cast(f"array<{kind}>").alias("evidence"))
+        return docs.select(*keep, F.lit(0.0).alias("score"), F.array().cast(T.ArrayType(kind)).alias("evidence"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_scores(shared), f"id {kind}, score double, evidence array<{kind}>")
+    found = [T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(kind))]
+    schema = T.StructType([*(docs.schema[c] for c in keep), *found])
+    return docs.select(*dict.fromkeys(("id", "text", *keep))).mapInArrow(_scores(shared, list(keep)), schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
