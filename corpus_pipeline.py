@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vpgraph.llm.bounded import small_side
 from vpgraph.llm.exact_dedup import exact_duplicates
 from vpgraph.llm.jaccard_join import near_duplicates
 from vpgraph.llm.packing import packed_documents
@@ -16,22 +17,33 @@ from vpgraph.llm.span_dedup import without_repeats
 from vpgraph.llm.toxicity_neighbours import learn, score
 from vpgraph.session import cut, work_dir
 
+#: Ids of documents to leave out that may be broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
 
 def _except(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``ids``."""
-    return docs.join(cut(ids), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(cut(ids), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are toxic with a probability of 0.3 or more."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    rows = docs.select(F.col("doc_id").alias("id"), "text")
-    return _except(docs, score(rows, learn(rows, labels)).where("score >= 0.3").select(F.col("id").alias("doc_id")))
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    rows = docs.select(F.col("doc_id").alias("id"), "text", rest)
+    clean = score(rows, learn(rows, labels), keep=["text", "rest"]).where("score < 0.3")
+    return clean.select([F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of the documents that have the same text."""
-    return _except(docs, exact_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one of the documents that have the same text, and one of repeated rows."""
+    copies = cut(exact_duplicates(docs).where("not kept").select("doc_id", "keep_id"))
+    left = _except(docs, copies.where("doc_id <> keep_id").select("doc_id"))
+    repeated = copies.where("doc_id = keep_id").select("doc_id").distinct()
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _except(left, repeated).unionAll(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
