@@ -107,6 +107,21 @@ def test_repeated_passages_lose_all_but_the_first(spark, none):
     assert span_dedup.without_repeats(none).columns == none.columns
 
 
+def test_passages_inside_long_sentences_are_found(spark):
+    plain = lambda seed, n: words(seed, n).replace(".", "")
+    long, one = plain(300, 60), "Here " + plain(301, 48) + " ends."
+    texts = [
+        f"{plain(302, 33)} {long} {plain(303, 41)}", f"{plain(304, 70)} {long} {plain(305, 9)}",
+        f"{plain(306, 20)}. {one} {plain(307, 20)}", f"{plain(308, 31)}. {one} {plain(309, 31)}",
+        f"{plain(310, 30)} {plain(300, 25)} {plain(311, 30)}",
+    ]
+    got = {r.doc_id: r.text for r in span_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in (0, 2, 4)] == [texts[i] for i in (0, 2, 4)]
+    for i, passage, before, after in ((1, long, plain(304, 70), plain(305, 9)), (3, one, plain(308, 31) + ".", plain(309, 31))):
+        assert got[i].startswith(before) and got[i].endswith(after)
+        assert len(got[i].split()) <= len(texts[i].split()) - len(passage.split()) + 12
+
+
 @pytest.mark.parametrize("chunk", [17, 50_000])
 def test_pieces_equal_the_model(spark, chunk):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

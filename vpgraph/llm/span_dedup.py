@@ -1,8 +1,11 @@
-"""Passages that repeat across documents, found by runs of consecutive sentences.
+"""Passages that repeat across documents, found by runs of words.
 
 From every sentence starts a run: the fewest sentences, two at least, that hold twelve
-words or more.  Runs are hashed and joined over the whole corpus.  Where a run occurs
-more than once, all occurrences but the first lose their sentences.
+words or more.  Where 50 consecutive words hold no such run, as in a long sentence, one of
+their stretches of 44 words is a run: that with the smallest hash, so that equal words give
+equal runs wherever they stand.  Any 50 words that two documents share thus hold a run of
+both.  Runs are hashed and joined over the whole corpus.  Where a run occurs more than once,
+all occurrences but the first lose their words.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from ..session import cut
 from . import text_hash
 
 SENTENCES, WORDS = 2, 12
+#: Shared words that always hold a run, and the length of runs that don't keep to sentences.
+PASSAGE, STRETCH = 50, 44
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -36,47 +41,51 @@ def _sentence_starts(words: text_hash.Words, text: int) -> np.ndarray:
     return a + np.concatenate(([0], np.flatnonzero(new) + 1))
 
 
-def _runs(words: text_hash.Words, text: int, sums: np.ndarray, powers: np.ndarray, sentences: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the number of sentences of the run that starts at each sentence; 0 sentences where none fits."""
-    starts = np.append(_sentence_starts(words, text), words.bounds[text + 1])
-    n = len(starts) - 1
-    stop = np.maximum(np.searchsorted(starts, starts[:-1] + least), np.arange(n) + sentences)
-    fits = stop <= n
-    stop = np.minimum(stop, n)
-    a, b = starts[:-1], starts[stop]
-    hashes = text_hash.mix((sums[b] - sums[a]) * powers[a])
-    return hashes.view(np.int64), np.where(fits, stop - np.arange(n), 0)
+def _runs(words: text_hash.Words, text: int, sums: np.ndarray, powers: np.ndarray, sentences: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the first word (from 0) and the number of words of each run of a text."""
+    low, high = words.bounds[text : text + 2]
+    starts = np.append(_sentence_starts(words, text), high)
+    stop = np.maximum(np.searchsorted(starts, starts[:-1] + least), np.arange(len(starts) - 1) + sentences)
+    fits = stop < len(starts)
+    a, b = starts[:-1][fits], starts[stop[fits]]
+    if high - low >= PASSAGE:
+        # the words alone decide whether a window holds a run, so one that touches its edges doesn't count
+        windows = np.arange(low, high - PASSAGE + 1)
+        bare = np.append(b, high + PASSAGE)[np.searchsorted(a, windows, side="right")] >= windows + PASSAGE
+        at = np.arange(low, high - STRETCH + 1)
+        hashes = (sums[at + STRETCH] - sums[at]) * powers[at]
+        smallest = np.lib.stride_tricks.sliding_window_view(text_hash.mix(hashes), PASSAGE - STRETCH + 1).argmin(axis=1)
+        more = np.unique((windows + smallest)[bare])
+        a, b = np.concatenate((a, more)), np.concatenate((b, more + STRETCH))
+    return text_hash.mix((sums[b] - sums[a]) * powers[a]).view(np.int64), (a - low).astype(np.int32), (b - a).astype(np.int32)
 
 
 def _spans(sentences: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            hashes, lengths = [], []
+            found = []
             for low, high in text_hash.blocks(texts):
                 words = text_hash.words_of(texts[low:high])
                 sums, down = text_hash.running_sums(words.hashes)
-                for text in range(high - low):
-                    h, n = _runs(words, text, sums, down, sentences, least)
-                    hashes.append(h)
-                    lengths.append(n.astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(hashes, pa.list_(pa.int64())), pa.array(lengths, pa.list_(pa.int32()))], ["id", "hashes", "lengths"]
-            )
+                found += [_runs(words, text, sums, down, sentences, least) for text in range(high - low)]
+            kinds = (pa.int64(), pa.int32(), pa.int32())
+            columns = [pa.array([x[k] for x in found], pa.list_(kind)) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "run", "at", "n"])
 
     return run
 
 
 def _without(text: bytes, covered: np.ndarray) -> str:
-    """A text without the sentences from ``covered[i][0]``, ``covered[i][1]`` in number."""
-    words = text_hash.words_of([text])
-    starts = words.starts[_sentence_starts(words, 0)]
+    """A text without the words from ``covered[i][0]``, ``covered[i][1]`` in number, and the white space after them."""
+    starts = text_hash.words_of([text]).starts
     gone = np.zeros(len(starts) + 1, np.int64)
     np.add.at(gone, covered[:, 0], 1)
     np.add.at(gone, covered.sum(axis=1), -1)
     gone = np.cumsum(gone[:-1]) > 0
-    edges = [0, *starts[1:].tolist(), len(text)]
-    return b"".join(text[a:b] for a, b, out in zip(edges[:-1], edges[1:], gone.tolist()) if not out).decode("utf-8", "replace")
+    edges = np.concatenate(([0], starts[1:], [len(text)]))
+    kept = edges[np.flatnonzero(np.diff(np.concatenate(([True], gone, [True]))))]
+    return b"".join(text[a:b] for a, b in kept.reshape(-1, 2).tolist()).decode("utf-8", "replace")
 
 
 @F.pandas_udf(T.StringType())
@@ -88,23 +97,21 @@ def _remaining(texts: pd.Series, covered: pd.Series) -> pd.Series:
 def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
     """The repeated runs of each document that are not the first of their kind: ``(id, spans)``.
 
-    ``spans`` lists the first sentence (``at``, from 0) and the number of sentences (``n``) of
-    each.  The first occurrence is that in the smallest id, and there the earliest; a null id
+    ``spans`` lists the first word (``at``, from 0) and the number of words (``n``) of each.  The first occurrence is that in the smallest id, and there the earliest; a null id
     comes before all others.  Rows that share an id count as one document.  Documents without
     such runs have no row.
     """
     kind = docs.schema[id].dataType.simpleString()
     plain = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
-    runs = cut(plain.mapInArrow(_spans(sentences, words), f"id {kind}, hashes array<long>, lengths array<int>"))
-    each = runs.select("id", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "run"))
-    each = each.where("run.lengths > 0").select("id", "at", F.col("run.hashes").alias("run"), F.col("run.lengths").alias("n"))
+    runs = cut(plain.mapInArrow(_spans(sentences, words), f"id {kind}, run array<long>, at array<int>, n array<int>"))
+    each = runs.select("id", F.inline(F.arrays_zip("run", "at", "n")))
     first = each.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
     again = each.join(cut(first.select("run", "first")), "run").where(~F.struct("id", "at").eqNullSafe(F.col("first")))
     return again.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "n"))).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", report: str | None = None, **limits: int) -> DataFrame:
-    """``docs`` without the sentences that repeat a passage seen earlier in the corpus.
+    """``docs`` without the words that repeat a passage seen earlier in the corpus.
 
     All rows and columns stay; only ``text`` changes, to an empty one if nothing is left.
     Null, empty and short texts stay as they are.  ``report`` names a column to add with the
