@@ -122,6 +122,15 @@ def test_passages_inside_long_sentences_are_found(spark):
         assert len(got[i].split()) <= len(texts[i].split()) - len(passage.split()) + 12
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    passage = "It was copied from one page to another by someone. Nobody knows any more who wrote it first."
+    clean = "One sentence is all there is."
+    for id in (None, 7):
+        rows = [(id, f"My own start is here. {passage}"), (id, clean), (id, f"Another start is here. {passage}"), (id, passage), (id, passage)]
+        got = span_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+        assert sorted(r.text for r in got) == sorted([rows[0][1], clean, "Another start is here. ", "", ""])
+
+
 @pytest.mark.parametrize("chunk", [17, 50_000])
 def test_pieces_equal_the_model(spark, chunk):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import cut
+from ..session import cut, work_dir
 from . import text_hash
 
 SENTENCES, WORDS = 2, 12
@@ -71,7 +71,7 @@ def _spans(sentences: int, least: int):
                 found += [_runs(words, text, sums, down, sentences, least) for text in range(high - low)]
             kinds = (pa.int64(), pa.int32(), pa.int32())
             columns = [pa.array([x[k] for x in found], pa.list_(kind)) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "run", "at", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("id"), *columns], ["number", "id", "run", "at", "n"])
 
     return run
 
@@ -94,33 +94,39 @@ def _remaining(texts: pd.Series, covered: pd.Series) -> pd.Series:
     return pd.Series([cut_out(t, c) for t, c in zip(texts, covered)], dtype=object)
 
 
-def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
-    """The repeated runs of each document that are not the first of their kind: ``(id, spans)``.
+def repeated_spans(rows: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
+    """The repeated runs of each row that are not the first of their kind: ``(number, spans)``.
 
-    ``spans`` lists the first word (``at``, from 0) and the number of words (``n``) of each.  The first occurrence is that in the smallest id, and there the earliest; a null id
-    comes before all others.  Rows that share an id count as one document.  Documents without
-    such runs have no row.
+    ``rows`` are ``(number, id, text)``, each with a number of its own that stays the same when
+    the table is read again.  ``spans`` lists the first word (``at``, from 0) and the number of
+    words (``n``) of each.  The first occurrence is that in the smallest id, there in the row
+    with the smallest number, and there the earliest; a null id comes before all others.  Rows
+    without such runs are left out.
     """
-    kind = docs.schema[id].dataType.simpleString()
-    plain = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
-    runs = cut(plain.mapInArrow(_spans(sentences, words), f"id {kind}, run array<long>, at array<int>, n array<int>"))
-    each = runs.select("id", F.inline(F.arrays_zip("run", "at", "n")))
-    first = each.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    again = each.join(cut(first.select("run", "first")), "run").where(~F.struct("id", "at").eqNullSafe(F.col("first")))
-    return again.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "n"))).alias("spans"))
+    kind = rows.schema["id"].dataType.simpleString()
+    plain = rows.select("number", "id", F.col("text").cast("binary").alias("text"))
+    # found twice rather than kept: they take much more room than time
+    runs = plain.mapInArrow(_spans(sentences, words), f"number long, id {kind}, run array<long>, at array<int>, n array<int>")
+    each = runs.select("number", "id", F.inline(F.arrays_zip("run", "at", "n")))
+    first = each.groupBy("run").agg(F.min(F.struct("id", "number", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    first = cut(first.select("run", F.col("first.number").alias("in"), F.col("first.at").alias("from")))
+    again = each.drop("id").join(first, "run").where((F.col("number") != F.col("in")) | (F.col("at") != F.col("from")))
+    return again.groupBy("number").agg(F.sort_array(F.collect_set(F.struct("at", "n"))).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", report: str | None = None, **limits: int) -> DataFrame:
     """``docs`` without the words that repeat a passage seen earlier in the corpus.
 
     All rows and columns stay; only ``text`` changes, to an empty one if nothing is left.
-    Null, empty and short texts stay as they are.  ``report`` names a column to add with the
-    number of characters removed.
+    Null, empty and short texts stay as they are.  Rows may share an id or have none; each is
+    a document of its own.  ``report`` names a column to add with the number of characters
+    removed.
     """
-    rows = docs.select(F.col(id).alias("id"), F.struct("*").alias("row"))
-    spans = repeated_spans(docs, id, text, **limits).withColumnRenamed("id", "of")
-    found = rows.join(spans, rows["id"].eqNullSafe(spans["of"]), "left")
-    found = found.select("row", _remaining(F.col(f"row.`{text}`"), "spans").alias("left"))
+    path = work_dir(docs.sparkSession, "numbered")  # numbers given anew at each reading could differ
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path, compression="zstd")
+    rows = docs.sparkSession.read.parquet(path)
+    spans = repeated_spans(rows.select("number", F.col(f"row.`{id}`").alias("id"), F.col(f"row.`{text}`").alias("text")), **limits)
+    found = rows.join(spans, "number", "left").select("row", _remaining(F.col(f"row.`{text}`"), "spans").alias("left"))
     columns = [F.col("left").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     if report:
         gone = F.coalesce(F.length(F.col(f"row.`{text}`")), F.lit(0)) - F.coalesce(F.length("left"), F.lit(0))
