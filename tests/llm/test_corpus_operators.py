@@ -220,6 +220,15 @@ def test_quality_counts_and_common_lines(spark, docs, none):
     assert line_quality.quality(none).count() == 0
 
 
+def test_common_lines_are_removed_from_texts(spark):
+    menu = "Home  News\tContact"
+    own = lambda i: f"{words(i, 60)}\n\n{words(i + 500, 9)}"
+    rows = [(i, f"{menu}\n{own(i)}\n {menu.upper()} ", "a") for i in range(20)] + [(50, None, "a"), (51, f"{menu}\n{own(51)}", "b")]
+    got = line_quality.quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), cleaned="left").collect()
+    assert {r.doc_id: r.left for r in got} == {i: own(i) if i < 20 else t for i, t, _ in rows}
+    assert all(r.words_left == len((r.left or "").split()) for r in got)
+
+
 def test_toxicity_of_held_out_texts(spark):
     """``grumbleflop`` and ``snarkwort`` stand for insults."""
     rows = [(i, words(i, 60) + (" Grumbleflop, you snarkwort!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]

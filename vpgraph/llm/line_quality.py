@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import cut
+from ..session import cut, work_dir
 from . import text_hash
 from .bounded import small_side
 
@@ -31,6 +33,14 @@ def _repeated(words: np.ndarray) -> int:
     return int((again | np.roll(again, 1) | np.roll(again, 2)).sum())
 
 
+def _line_edges(words: text_hash.Words, text: int) -> np.ndarray:
+    """Numbers of the words that begin a line of a text, with one more entry at the end; lines without words don't count."""
+    a, b = words.bounds[text : text + 2]
+    low, high = words.offsets[text : text + 2]
+    breaks = np.flatnonzero(words.data[low:high] == 10) + low
+    return np.unique(np.concatenate(([a], np.searchsorted(words.starts[a:b], breaks) + a, [b])))
+
+
 def _measure(texts: list[bytes]) -> Iterator[tuple]:
     """Per text: words, their characters, symbols, repeated lines, words in repeated runs, a name of its lines; its distinct lines with their words."""
     plain, folded = text_hash.words_of(texts, fold=False), text_hash.words_of(texts)
@@ -40,12 +50,10 @@ def _measure(texts: list[bytes]) -> Iterator[tuple]:
     inside[plain.ends] -= 1
     letters = np.concatenate(([0], np.cumsum((np.cumsum(inside[:-1]) > 0) & (plain.data & 0xC0 != 0x80))))[plain.offsets]
     symbols = np.concatenate(([0], np.cumsum(_SYMBOLS[plain.data])))[plain.offsets]
-    breaks = np.flatnonzero(plain.data == 10)
     for i, text in enumerate(texts):
         a, b = plain.bounds[i : i + 2]
         lines = [x for x in text.split(b"\n") if x.strip()]
-        low, high = np.searchsorted(breaks, plain.offsets[i : i + 2])
-        edges = np.unique(np.concatenate(([a], np.searchsorted(plain.starts[a:b], breaks[low:high]) + a, [b])))
+        edges = _line_edges(plain, i)
         hashes = text_hash.mix((sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]])
         kinds, at = np.unique(hashes, return_inverse=True)
         sizes = np.bincount(at, np.diff(edges), len(kinds)).astype(np.int64)
@@ -67,11 +75,27 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [x or b"" for x in batch.column("text").to_pylist()]
         rows = [row for low, high in text_hash.blocks(texts) for row in _measure(texts[low:high])]
         columns = [pa.array(list(x), t) for x, t in zip(zip(*rows), _COLUMNS.values())] if rows else [pa.array([], t) for t in _COLUMNS.values()]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("host"), *columns], ["id", "host", *_COLUMNS])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), batch.column("host"), *columns], ["row", "id", "host", *_COLUMNS])
+
+
+def _without(text: bytes, common: np.ndarray) -> str:
+    """A text without the lines whose hashes are in ``common``."""
+    words = text_hash.words_of([text])
+    sums, down = text_hash.running_sums(words.hashes)
+    edges = _line_edges(words, 0)
+    hashes = text_hash.mix((sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]]).view(np.int64)
+    gone = iter(np.isin(hashes, common).tolist())
+    return b"\n".join(x for x in text.split(b"\n") if not (x.strip() and next(gone))).decode()
+
+
+@F.pandas_udf(T.StringType())
+def _remaining(texts: pd.Series, common: pd.Series) -> pd.Series:
+    return pd.Series([t if t is None or c is None else _without(t.encode(), np.asarray(c)) for t, c in zip(texts, common)], dtype=object)
 
 
 def quality(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source", least_docs: int = 10, share: float = 0.02, least_left: float = 0.3
+    docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source", least_docs: int = 10, share: float = 0.02, least_left: float = 0.3,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Counts and verdicts for every document.
 
@@ -82,25 +106,35 @@ def quality(
     more than ``share`` of them; documents of the same lines count once.  A document stays if
     it passes the base rules and ``least_left`` of its words lie outside common lines.  A null
     text counts as empty, a null host is a host of its own, repeated rows are judged each,
-    and other columns are not looked at.
+    and other columns are not looked at.  ``cleaned`` names a column to add with the text
+    without its common lines, which has ``words_left`` words.
     """
-    plain = docs.select(F.col(id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).cast("binary").alias("text"))
-    schema = f"id {plain.schema['id'].dataType.simpleString()}, host string, " + ", ".join(
+    number = F.monotonically_increasing_id()
+    if cleaned:
+        path = work_dir(docs.sparkSession, "numbered")  # numbers given anew at each reading could differ
+        docs.select(id, text, host).withColumn("_number", number).write.parquet(path, compression="zstd")
+        docs, number = docs.sparkSession.read.parquet(path), F.col("_number")
+    plain = docs.select(number.alias("row"), F.col(id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).cast("binary").alias("text"))
+    schema = f"row long, id {plain.schema['id'].dataType.simpleString()}, host string, " + ", ".join(
         f"{c} {'array<long>' if pa.types.is_list(t) else 'long'}" for c, t in _COLUMNS.items()
     )
-    known = cut(plain.mapInArrow(_measures, schema).withColumn("host", F.xxhash64("host")).withColumn("row", F.monotonically_increasing_id()))
+    known = cut(plain.mapInArrow(_measures, schema).withColumn("host", F.xxhash64("host")))
     once = known.where("n_words > 0").groupBy("host", "name", "n_words").agg(F.first("lines").alias("lines"))
     once = cut(once.select("host", "lines"))
     limits = once.groupBy("host").agg(F.greatest(F.lit(float(least_docs)), F.count("*") * F.lit(share)).alias("most"))
     counts = once.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > least_docs)
     common = small_side(cut(counts.join(limits, "host").where("docs > most").select("host", "line")), BROADCAST_ROWS)
     lines = known.select("row", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("x")).select("row", "host", F.col("x.lines").alias("line"), F.col("x.sizes").alias("size"))
-    gone = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("size").alias("gone"))
+    found = lines.join(common, ["host", "line"])
+    gone = found.groupBy("row").agg(F.sum("size").alias("gone"), *[F.collect_list("line").alias("common")] * bool(cleaned))
     judged = known.drop("lines", "sizes").join(gone, "row", "left").withColumn("words_left", F.col("n_words") - F.coalesce("gone", F.lit(0)))
+    if cleaned:
+        judged = judged.join(docs.select(number.alias("row"), F.col(text).alias("text")), "row")
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    left = [_remaining("text", "common").alias(cleaned)] if cleaned else []
     return judged.select(
         F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("words_left") >= F.col("n_words") * F.lit(least_left))).alias("kept"), "words_left",
+        (~failed & (F.col("words_left") >= F.col("n_words") * F.lit(least_left))).alias("kept"), "words_left", *left,
     )
 
 
