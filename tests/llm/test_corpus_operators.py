@@ -159,6 +159,15 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.packed_documents(none).count() == 0
 
 
+def test_packing_ends_where_lengths_never_fit(monkeypatch, spark):
+    turns = []
+    monkeypatch.setattr(packing, "GROUP_ROWS", 20)
+    monkeypatch.setattr(packing, "cut", lambda df: turns.append(1) or (df.localCheckpoint() if len(turns) < 6 else pytest.fail("no end")))
+    pieces = spark.range(100).selectExpr("id as row", "if(id < 4, 100, 60 + id % 9) as length")
+    got = packing.pack(pieces.withColumn("length", F.col("length").cast("long")), 100).collect()
+    assert sorted(r.row for r in got) == list(range(100)) and len({r.sequence for r in got}) == 100
+
+
 def test_exchanges_empty_a_bin():
     sizes = [6, 2, 5, 2, 3]
     bins = packing.exchange([[0, 1], [2, 3], [4]], sizes, 10)

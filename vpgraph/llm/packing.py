@@ -5,6 +5,8 @@ fit first, longest document first.  A local search then exchanges documents betw
 bins that aren't full (one for one, two for one, or a plain move), always towards the
 fuller bin, until the emptiest bin runs dry.  What still lies in poorly filled bins
 meets again in fewer groups, so the whole corpus ends with hardly any room left over.
+Where lengths don't fit together, as with many documents just over half a sequence,
+meeting again doesn't help, and the bins stay as they are.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from ..session import cut
 GROUP_ROWS = 20_000
 #: Distinct words that a task remembers with their token ids.
 REMEMBERED = 1_200_000
+#: Packing ends when more than this share of a turn's pieces would have to meet again.
+STUCK = 0.9
 
 
 class WordwiseEncoder:
@@ -206,15 +210,16 @@ def pack(pieces: DataFrame, length: int) -> DataFrame:
     Sequence numbers are unique, not consecutive.
     """
     blank = {"part": F.lit(0).cast("long"), "sequence": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "again": F.lit(False)}
-    left, done, turn = pieces.withColumns(blank), None, 0
+    left, done, turn, rows = pieces.withColumns(blank), None, 0, pieces.count()
     while True:
-        parts = max(1, round(left.count() / GROUP_ROWS))
+        parts = max(1, round(rows / GROUP_ROWS))
         dealt = left.withColumn("part", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(parts)))
         packed = cut(dealt.groupBy("part").applyInArrow(_pack(length, parts == 1, turn), left.schema))
         done = packed if done is None else done.where("not again").unionAll(packed)
-        if parts == 1:
+        left, before = packed.where("again"), rows
+        if parts == 1 or (rows := left.count()) > STUCK * before:
             return done.drop("part", "again")
-        left, turn = packed.where("again"), turn + 1
+        turn += 1
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text", length: int = 4096, end_id: int = 1) -> DataFrame:
