@@ -215,6 +215,12 @@ def test_languages_of_held_out_and_mixed_text(spark):
     assert language_id.learn(table.where("id < 0")) is None
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common words {i}", "xa") for i in range(8000)] + [(8000 + i, f"seldom{i} heard{i}", f"r{i % 10}") for i in range(20)]
+    model = language_id.learn(spark.createDataFrame(rows, "id long, text string, lang string"))
+    assert model.languages == sorted({lang for _, _, lang in rows})
+
+
 def test_quality_counts_and_common_lines(spark, docs, none):
     got = {r.doc_id: r for r in line_quality.quality(docs).collect()}
     for i, text in enumerate(TEXTS):

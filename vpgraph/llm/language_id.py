@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut
 from . import text_hash
-from .bounded import sample
 
-#: Labelled documents to learn from, at most (about), and the number of weights per language.
-EXAMPLES, BUCKETS = 400, 1 << 16
+#: Labelled documents to learn from for each language, at most (about), and the number of weights per language.
+EXAMPLES, BUCKETS = 100, 1 << 16
 ROUNDS, TOGETHER = 12, 512
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -151,10 +149,17 @@ def fit(texts: list[bytes], labels: list[str], rounds: int = ROUNDS) -> Language
 
 
 def learn(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
-    """Fit a model on about ``examples`` rows of ``(id, text, lang)``; None if no row has both a text and a language."""
-    known = cut(docs.where("text is not null and lang is not null").select("id"))
-    chosen = cut(sample(known, "id", examples).distinct())
-    rows = docs.join(F.broadcast(chosen), "id").where("text is not null and lang is not null").select("text", "lang", "id").orderBy("id", "lang", "text").collect()
+    """Fit a model on about ``examples`` rows of ``(id, text, lang)`` for each language, or all if it has fewer.
+
+    None if no row has both a language and a text with letters.
+    """
+    known = docs.where("text is not null and lang is not null").select("text", "lang", "id")
+    shares = {r["lang"]: examples / r["count"] for r in known.groupBy("lang").count().collect()}
+    if not shares:
+        return None
+    limits = docs.sparkSession.createDataFrame([(k, int(min(1, x) * (1 << 30))) for k, x in shares.items()], "lang string, most long")
+    drawn = F.pmod(F.xxhash64("id", "text", F.lit(11)), F.lit(1 << 30)) < F.col("most")
+    rows = known.join(F.broadcast(limits), "lang").where(drawn).select("text", "lang", "id").distinct().orderBy("id", "lang", "text").collect()
     rows = [r for r in rows if _LETTER.search(r["text"])]
     return fit([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
