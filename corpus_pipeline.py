@@ -52,9 +52,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and leave out documents of which nothing is left."""
-    left = without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.where("text is null or text <> ''").select(docs.columns)
+    """Cut passages that an earlier document has, and leave out documents of which nothing is left; those that were empty stay."""
+    left = without_repeats(docs, report="_removed").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.where("text is null or text <> '' or _removed = 0").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_toxic_documents_go_and_others_stay_as_they_are(spark, tmp_path):
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] >= 500 or r[0] % 4]
+
+
+def test_only_documents_emptied_by_the_cut_go(spark):
+    passage = "It was copied from one page to another by someone. Nobody knows any more who wrote it first."
+    docs = spark.createDataFrame([(1, passage, 5), (2, passage, 5), (3, "", 0), (4, None, None)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, passage, len(passage)), (3, "", 0), (4, None, None)]
