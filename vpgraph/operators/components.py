@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut
+from ..session import settle, settle_counting
 
 
 def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
@@ -25,27 +25,28 @@ def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = (
     """
     by = list(by)
     links = edges.select(*by, F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
-    rest = cut(links.distinct())
+    rest, left = settle_counting(links.distinct(), "true")
     labels = None
-    while labels is None or not rest.isEmpty():
+    while labels is None or left:
         ends = rest.select(*by, "u", "v").unionAll(rest.select(*by, F.col("v").alias("u"), F.col("u").alias("v")))
-        up = cut(ends.groupBy(*by, "u").agg(F.min("v").alias("m")).select(*by, "u", F.least("u", "m").alias("p"), F.lit(True).alias("moved")))
-        while not up.where("moved").isEmpty():  # each step doubles the distance that a pointer spans
+        up, moved = settle_counting(ends.groupBy(*by, "u").agg(F.min("v").alias("m")).select(*by, "u", F.least("u", "m").alias("p")), "true")
+        while moved:  # each step doubles the distance that a pointer spans
             further = up.select(*by, F.col("u").alias("p"), F.col("p").alias("q"))
-            up = cut(up.join(further, [*by, "p"]).select(*by, "u", F.col("q").alias("p"), (F.col("p") != F.col("q")).alias("moved")))
+            step = up.join(further, [*by, "p"]).select(*by, "u", F.col("q").alias("p"), (F.col("p") != F.col("q")).alias("moved"))
+            up, moved = settle_counting(step, "moved")
         if labels is None:
             labels = up.select(*by, F.col("u").alias("node"), F.col("p").alias("component"))
         else:
             step = up.select(*by, F.col("u").alias("component"), "p")
-            labels = labels.join(step, [*by, "component"], "left").select(
-                *by, "node", F.coalesce("p", "component").alias("component")
+            labels = settle(
+                labels.join(step, [*by, "component"], "left").select(*by, "node", F.coalesce("p", "component").alias("component"))
             )
-        labels = cut(labels)
         to_u = up.select(*by, "u", F.col("p").alias("pu"))
         to_v = up.select(*by, F.col("u").alias("v"), F.col("p").alias("pv"))
-        rest = cut(
+        rest, left = settle_counting(
             rest.join(to_u, [*by, "u"]).join(to_v, [*by, "v"]).where("pu <> pv")
-            .select(*by, F.least("pu", "pv").alias("u"), F.greatest("pu", "pv").alias("v")).distinct()
+            .select(*by, F.least("pu", "pv").alias("u"), F.greatest("pu", "pv").alias("v")).distinct(),
+            "true",
         )
     return labels
 
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = (
 def component_sizes(edges: DataFrame) -> DataFrame:
     """Every node's component within its predicate and the component's node count: ``(pred, id, component, size)``."""
     found = connected_components(edges, "sub", "obj", by=["pred"])
-    sizes = cut(found.groupBy("pred", "component").agg(F.count(F.lit(1)).alias("size")))
+    sizes = settle(found.groupBy("pred", "component").agg(F.count(F.lit(1)).alias("size")))
     return found.join(sizes, ["pred", "component"]).select("pred", F.col("node").alias("id"), "component", "size")
 
 

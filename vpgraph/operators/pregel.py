@@ -16,7 +16,8 @@ whole-stage-generated code as built-in expressions:
 
 Only vertices whose value changed send in the next round (semi-naive
 evaluation); the loop stops when no value changes or after ``max_rounds``.
-The vertex state is check-pointed every round.
+The vertex state is written every round; the edges are stored once, in buckets that
+every round's join reads as they lie.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut
+from ..session import bucketed, settle, settle_counting
 
 SendRule = Callable[[Column, Column, Column], Column]
 MergeRule = Callable[[Column], Column]
@@ -50,37 +51,31 @@ def pregel(
     (default: all).
     """
     w = F.col("w") if "w" in edges.columns else F.lit(1)
-    # Materialised once, hash-partitioned on the message-source key: every round
-    # scans it instead of recomputing the edge set, and the frontier join
-    # reuses its partitioning.
-    e = cut(edges.select("pred", "sub", "obj", w.alias("w")).repartition("pred", "sub"))
-    # One materialised table per round: every vertex with its value and whether
-    # it changed in the round.  The next round's senders are its changed rows,
-    # so each round reads only the previous round's table.
-    state = cut(vertices.select("pred", "id", "val", F.lit(True).alias("changed")).repartition("pred", "id"))
-    if active is not None:
-        flags = active.select("pred", "id", F.lit(True).alias("act"))
-        state = cut(
-            state.drop("changed").join(flags, ["pred", "id"], "left")
-            .select("pred", "id", "val", F.coalesce("act", F.lit(False)).alias("changed"))
-        )
-    for _ in range(max_rounds):
-        frontier = state.where(F.col("changed"))
-        src = frontier.select("pred", F.col("id").alias("sub"), F.col("val").alias("src_val"))
-        dst = state.select("pred", F.col("id").alias("obj"), F.col("val").alias("dst_val"))
-        triplets = src.join(e, ["pred", "sub"]).join(dst, ["pred", "obj"], "left")
-        msgs = (
-            triplets.select("pred", F.col("obj").alias("id"), send(F.col("src_val"), F.col("w"), F.col("dst_val")).alias("m"))
-            .where(F.col("m").isNotNull())
-            .groupBy("pred", "id")
-            .agg(merge(F.col("m")).alias("m"))
-        )
-        nxt = state.select("pred", "id", "val").join(msgs, ["pred", "id"], "left").select(
-            "pred", "id", F.when(F.col("m").isNull(), F.col("val")).otherwise(update(F.col("val"), F.col("m"))).alias("new"), "val"
-        )
-        state = cut(
-            nxt.select("pred", "id", F.col("new").alias("val"), (~F.col("new").eqNullSafe(F.col("val"))).alias("changed"))
-        )
-        if state.where(F.col("changed")).isEmpty():
-            break
+    first = vertices.select("pred", "id", "val")
+    if active is None:
+        state = settle(first.withColumn("changed", F.lit(True)))
+    else:
+        flags = active.select("pred", "id", F.lit(True).alias("changed")).distinct()
+        state = settle(first.join(flags, ["pred", "id"], "left").fillna(False, ["changed"]))
+    # One table per round: every vertex with its value and whether it changed; its changed rows send next.
+    with bucketed(edges.select("pred", "sub", "obj", w.alias("w")), "pred", "sub") as e:
+        for _ in range(max_rounds):
+            state, changed = settle_counting(_round(state, e, send, merge, update), "changed")
+            if not changed:
+                break
     return state.select("pred", "id", "val")
+
+
+def _round(state: DataFrame, edges: DataFrame, send: SendRule, merge: MergeRule, update: UpdateRule) -> DataFrame:
+    """The vertices ``(pred, id, val, changed)`` after one more round."""
+    src = state.where("changed").select("pred", F.col("id").alias("sub"), F.col("val").alias("src_val"))
+    dst = state.select("pred", F.col("id").alias("obj"), F.col("val").alias("dst_val"))
+    triplets = edges.join(src, ["pred", "sub"]).join(dst, ["pred", "obj"], "left")
+    msgs = (
+        triplets.select("pred", F.col("obj").alias("id"), send(F.col("src_val"), F.col("w"), F.col("dst_val")).alias("m"))
+        .where("m is not null")
+        .groupBy("pred", "id")
+        .agg(merge(F.col("m")).alias("m"))
+    )
+    new = F.when(F.col("m").isNull(), F.col("val")).otherwise(update(F.col("val"), F.col("m")))
+    return state.join(msgs, ["pred", "id"], "left").select("pred", "id", new.alias("val"), (~new.eqNullSafe(F.col("val"))).alias("changed"))

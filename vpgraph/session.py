@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +53,41 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and drop its lineage."""
+    """Materialise ``df`` into the reliable checkpoint folder and drop its lineage.
+
+    The result keeps the partitioning of ``df`` and also the planner's guess of its size.
+    A loop that joins a table with itself squares that guess every round; use ``settle`` there.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back, so that its size is that of its files."""
+    path = work_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settle_counting(df: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """``settle(df)``, and how many of its rows meet ``condition``, found by the same job."""
+    seen = Observation(f"round-{uuid.uuid4().hex[:8]}")
+    table = settle(df.observe(seen, F.count_if(F.expr(condition)).alias("n")))
+    return table, seen.get["n"] or 0
+
+
+@contextmanager
+def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """``df`` stored in buckets of ``keys`` for the length of a ``with`` block.
+
+    Joins and groupings on exactly these keys read the buckets as they lie, without moving the
+    rows, however often they run.
+    """
+    spark = df.sparkSession
+    name, parts = f"buckets_{uuid.uuid4().hex[:12]}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(parts, *keys).write.bucketBy(parts, *keys).sortBy(*keys)
+    dealt.option("path", work_dir(spark, "buckets")).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"drop table if exists {name}")
