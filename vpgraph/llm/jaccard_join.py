@@ -124,7 +124,7 @@ def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndar
 
 def _sketches(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             names, sizes, keys, points = [], [], [], []
             for hashes in text_hash.shingle_sets(batch.column("text").to_pylist(), shingle):
                 names.append(_name(hashes))
@@ -141,7 +141,7 @@ def _sketches(shingle: int, percent: int):
 
 def _sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             sets = list(text_hash.shingle_sets(batch.column("text").to_pylist(), shingle))
             same = pa.array([_name(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
             out = pa.RecordBatch.from_arrays(

@@ -21,6 +21,8 @@ from . import text_hash
 
 #: Labelled documents to learn from for each language, at most (about), and the number of weights per language.
 EXAMPLES, BUCKETS = 100, 1 << 16
+#: Characters learned from one document: a passage at a place chosen by its hash, or all of a shorter one.
+PASSAGE = 10_000
 ROUNDS, TOGETHER = 12, 512
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -95,15 +97,10 @@ class LanguageModel:
 
     def label(self, texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the probabilities of its words; ``(words, languages)``."""
-        parts, lengths = [np.zeros((0, len(self.languages)))], []
         for low, high in text_hash.blocks(texts):
             words = text_hash.words_of(texts[low:high])
-            parts.append(_word_weights(words, self.weights).astype(np.float32))
-            lengths.append(np.diff(words.bounds))
-        sizes = np.concatenate(lengths) if lengths else np.zeros(0, np.int64)
-        found, _ = marginals(np.concatenate(parts), sizes, self.transitions)
-        ends = np.cumsum(sizes)
-        return (found[a:b] for a, b in zip(ends - sizes, ends))
+            found, _ = marginals(_word_weights(words, self.weights), np.diff(words.bounds), self.transitions)
+            yield from (found[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:]))
 
 
 def fit(texts: list[bytes], labels: list[str], rounds: int = ROUNDS) -> LanguageModel:
@@ -159,7 +156,9 @@ def learn(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
         return None
     limits = docs.sparkSession.createDataFrame([(k, int(min(1, x) * (1 << 30))) for k, x in shares.items()], "lang string, most long")
     drawn = F.pmod(F.xxhash64("id", "text", F.lit(11)), F.lit(1 << 30)) < F.col("most")
-    rows = known.join(F.broadcast(limits), "lang").where(drawn).select("text", "lang", "id").distinct().orderBy("id", "lang", "text").collect()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
+    passage = F.substr("text", start, F.lit(PASSAGE)).alias("text")
+    rows = known.join(F.broadcast(limits), "lang").where(drawn).select(passage, "lang", "id").distinct().orderBy("id", "lang", "text").collect()
     rows = [r for r in rows if _LETTER.search(r["text"])]
     return fit([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
@@ -167,7 +166,7 @@ def learn(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
 def _predictions(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: LanguageModel = model.value
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             texts = batch.column("text").to_pylist()
             names, scores = [], []
             for text, found in zip(texts, known.label([None if t is None else t.encode() for t in texts])):

@@ -71,7 +71,7 @@ _COLUMNS = {
 
 
 def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_hash.portions(batches):
         texts = [x or b"" for x in batch.column("text").to_pylist()]
         rows = [row for low, high in text_hash.blocks(texts) for row in _measure(texts[low:high])]
         columns = [pa.array(list(x), t) for x, t in zip(zip(*rows), _COLUMNS.values())] if rows else [pa.array([], t) for t in _COLUMNS.values()]

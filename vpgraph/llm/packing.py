@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import cut
+from .worker_memory import kept
 
 #: Pieces packed together in one task, at most about so many.
 GROUP_ROWS = 20_000
@@ -87,15 +87,9 @@ class WordwiseEncoder:
         return b"".join(map(self.known.__getitem__, parts))
 
 
-@cache
-def _encoder(path: str) -> WordwiseEncoder:
-    """Kept by a worker from task to task."""
-    return WordwiseEncoder(path)
-
-
 def _pieces(path: str, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = kept(WordwiseEncoder, path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, piece, size, crc = [], [], [], []
             for row, text in enumerate(batch.column("text")):

@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ..session import cut
+from .worker_memory import kept
 
 CHUNK = 50_000
 REMEMBERED = 600_000
@@ -139,19 +139,13 @@ class PieceCodec:
         return b"".join(reversed(parts))
 
 
-@cache
-def _codec(path: str) -> PieceCodec:
-    """Kept by a worker from task to task."""
-    return PieceCodec(path)
-
-
 def _arrays(codes: list[bytes]) -> pa.Array:
     return pa.array([np.frombuffer(x, "<i4") for x in codes], pa.list_(pa.int32()))
 
 
 def _encode_whole(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        codec = kept(PieceCodec, path)
         for batch in batches:
             codes = [codec.encode(" " + t if (t := x.as_py()) else "") for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.zeros(len(codes), np.int32)), _arrays(codes)], ["id", "part", "ids"])
@@ -163,7 +157,7 @@ def _matrices(path: str):
     edge = pa.struct([("over", pa.int32()), ("piece", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        codec = kept(PieceCodec, path)
         for batch in batches:
             rows = [codec.matrix(*(batch.column(c)[i].as_py() for c in ("before", "body", "after"))) for i in range(batch.num_rows)]
             pairs = [[{"a": {"over": a[0], "piece": a[1]}, "b": {"over": b[0], "piece": b[1]}} for a, b in row] for row in rows]
@@ -173,20 +167,44 @@ def _matrices(path: str):
     return run
 
 
+def product(a: set[tuple[Edge, Edge]], b: set[tuple[Edge, Edge]]) -> set[tuple[Edge, Edge]]:
+    """The matrix of two neighbouring stretches together; products may be taken in any grouping."""
+    ends: dict[Edge, list[Edge]] = {}
+    for middle, end in b:
+        ends.setdefault(middle, []).append(end)
+    return {(begin, end) for begin, middle in a for end in ends.get(middle, ())}
+
+
+def edge_path(matrices: list[set[tuple[Edge, Edge]]], begin: Edge, end: Edge) -> list[tuple[Edge, Edge]]:
+    """The pair of edges of every chunk on the one path from ``begin`` to ``end``.
+
+    Neighbours are multiplied in pairs until one matrix is left; on the way back, each product's
+    own edges fix the edge between its two halves.
+    """
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([product(*below[i : i + 2]) if i + 1 < len(below) else below[i] for i in range(0, len(below), 2)])
+    found = [(begin, end)]
+    for below in reversed(levels[:-1]):
+        halves = []
+        for i, (first, last) in enumerate(found):
+            if 2 * i + 1 == len(below):
+                halves.append((first, last))
+                continue
+            ahead = {middle for x, middle in below[2 * i] if x == first}
+            middle = next(x for x, y in below[2 * i + 1] if y == last and x in ahead)
+            halves += [(first, middle), (middle, last)]
+        found = halves
+    return found
+
+
 def _join_edges(rows: pa.Table) -> pa.Table:
-    """Follow the one path through a document's matrices: forward for what can be reached, then back."""
+    """The edges of every chunk of a document."""
     rows = rows.sort_by("part")
     edge = lambda x: (x["over"], x["piece"])
-    matrices = [[(edge(p["a"]), edge(p["b"])) for p in pairs] for pairs in rows.column("pairs").to_pylist()]
-    reached, steps = {(0, "")}, []
-    for pairs in matrices:
-        steps.append({b: a for a, b in pairs if a in reached})
-        reached = set(steps[-1])
-    end, found = (0, ""), []
-    for step in reversed(steps):
-        found.append((step[end], end))
-        end = step[end]
-    found.reverse()
+    matrices = [{(edge(p["a"]), edge(p["b"])) for p in pairs} for pairs in rows.column("pairs").to_pylist()]
+    found = edge_path(matrices, (0, ""), (0, ""))
     columns = {"row": rows.column("row"), "part": rows.column("part")}
     for i, side in enumerate("ab"):
         columns |= {f"{side}_over": pa.array([x[i][0] for x in found], pa.int32()), f"{side}_piece": pa.array([x[i][1] for x in found], pa.string())}
@@ -195,7 +213,7 @@ def _join_edges(rows: pa.Table) -> pa.Table:
 
 def _encode_chunks(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        codec = kept(PieceCodec, path)
         for batch in batches:
             rows = batch.select(["body", "after", "a_over", "a_piece", "b_over", "b_piece"]).to_pylist()
             codes = [codec.between(r["body"], r["after"], (r["a_over"], r["a_piece"]), (r["b_over"], r["b_piece"])) for r in rows]
@@ -225,7 +243,7 @@ def encode(docs: DataFrame, model: str | None = None, id: str = "doc_id", text:
     giants = rows.where(long).select("id", F.monotonically_increasing_id().alias("row"), F.concat(F.lit(" "), "text").alias("text"))
     last = F.floor((F.length("text") - 1) / chunk).cast("int")
     parts = giants.withColumn("part", F.explode(F.sequence(F.lit(0), last))).withColumn("at", F.col("part") * chunk + 1)
-    near = 64  # no piece is longer
+    near = PieceCodec(path).longest
     chunks = cut(parts.select(
         "id", "row", "part", F.expr(f"case when part = 0 then '' else substring(text, greatest(at - {near}, 1), least({near}, at - 1)) end").alias("before"),
         F.expr(f"substring(text, at, {chunk})").alias("body"), F.expr(f"substring(text, at + {chunk}, {near})").alias("after"),
@@ -238,7 +256,7 @@ def encode(docs: DataFrame, model: str | None = None, id: str = "doc_id", text:
 
 
 def decode(encoded: DataFrame, model: str | None = None, id: str = "doc_id") -> DataFrame:
-    """The text of every part of encoded documents: ``(id, part, text)``.
+    """The text of every part of encoded documents, beside its ids: ``(id, part, ids, text)``.
 
     The parts of a document in order are its text; the sign U+2581, by which the model writes
     a blank, comes back as a blank.
@@ -247,15 +265,16 @@ def decode(encoded: DataFrame, model: str | None = None, id: str = "doc_id") ->
     kind = encoded.schema[id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        codec = kept(PieceCodec, path)
         for batch in batches:
             texts = [codec.decode(x.values.to_numpy()) for x in batch.column("ids")]
             texts = [t[1:] if part == 0 else t for t, part in zip(texts, batch.column("part").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("part"), pa.array(texts, pa.string())], ["id", "part", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "part", "ids", "text"])
 
-    return encoded.select(F.col(id).alias("id"), "part", "ids").mapInArrow(run, f"id {kind}, part int, text string").withColumnRenamed("id", id)
+    return encoded.select(F.col(id).alias("id"), "part", "ids").mapInArrow(run, f"id {kind}, part int, ids array<int>, text string").withColumnRenamed("id", id)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The piece ids of all ``documents``."""
-    return encode(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """The piece ids of all ``documents``, with the length and checksum of the text that they decode to."""
+    found = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    return found.select("doc_id", "part", "ids", F.length("text").alias("decoded_chars"), F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))

@@ -62,7 +62,7 @@ def _runs(words: text_hash.Words, text: int, sums: np.ndarray, powers: np.ndarra
 
 def _spans(sentences: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             texts = batch.column("text").to_pylist()
             found = []
             for low, high in text_hash.blocks(texts):

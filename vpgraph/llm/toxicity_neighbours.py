@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from ..session import cut
 from . import text_hash
 from .bounded import sample
+from .worker_memory import forget
 
 #: Labelled documents of each label to learn from, and words to tell them apart, at most (about).
 EXAMPLES, WORDS = 2500, 2000
@@ -43,7 +44,7 @@ def _terms(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_hash.portions(batches):
         found = [np.unique(x, return_counts=True) for x in _terms(batch.column("text").to_pylist())]
         columns = [pa.array([k.view(np.int64) for k, _ in found], pa.list_(pa.int64())), pa.array([n for _, n in found], pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), *columns], ["id", "toxic", "terms", "times"])
@@ -75,8 +76,9 @@ def _telling(words: np.ndarray):
 
 def _document_counts(words: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         counts = np.zeros(len(words), np.int64)
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             for terms in _terms(batch.column("text").to_pylist()):
                 counts[_known(terms, words)[0]] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(words))), pa.array(counts)], ["word", "docs"])
@@ -196,9 +198,10 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, words: i
 
 def _scores(model, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         index: Neighbours = model.value
         quiet = None
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             scores, evidence = [], []
             for terms in _terms(batch.column("text").cast(pa.binary()).to_pylist()):
                 places, times = _known(terms, index.words)
