@@ -7,6 +7,8 @@ over hash containers counts them; beyond a bound, whole subtrees leave it as sor
 Spark merges.  Runs are dealt by the whole phrase and not by its first words, since phrases with
 a common beginning may be a large share of all.
 
+Word ids are 64-bit hashes; two of a billion words share one with odds of about 1 in 40.
+
 Texts that are null or hold no word count for nothing; repeated rows count each time; an empty
 table gives no rows.
 """
@@ -14,7 +16,7 @@ table gives no rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +32,8 @@ LEAST, LONGEST, RANKS = 100, 5, 2000
 FILTER_BITS = 1 << 26
 #: Entries of a container before it bursts, and of a whole trie before subtrees leave it.
 BURST, MOST = 4096, 400_000
+#: Word ids in a row of the table of frequent words, about, and rows counted at once.
+ROW, SLICE = 256, 4000
 #: Pieces end at these marks and at line ends.
 _MARKS = bytes.maketrans(b".,;:!?", b"\n" * 6)
 _WORD = 8
@@ -89,37 +93,39 @@ class PhraseTrie:
                 yield start + key, below
 
 
-def _pieces(texts: list[bytes | None], langs: list[str]) -> Iterator[tuple[int, int, text_hash.Words, np.ndarray, np.ndarray]]:
-    """For blocks of texts: their range, words, word ids, and whether each word begins a piece.
+def _language_ids(langs: Iterable[str]) -> dict[str, np.uint64]:
+    codes = {x: x.encode() + b"\x01" for x in set(langs)}
+    return {x: text_hash.words_of([code], fold=False).between(np.array([0]), np.array([len(code)]))[0] for x, code in codes.items()}
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[text_hash.Words, np.ndarray, np.ndarray, list[str]]]:
+    """For blocks of texts: their words, the words' ids, whether each word begins a piece, and the texts' languages.
 
     The id of a word depends on its language, so that phrases of several languages never mix.
     """
-    salts = {x: text_hash.words_of([x.encode() + b"\x01"], fold=False).between(np.array([0]), np.array([len(x.encode()) + 1]))[0] for x in set(langs)}
+    texts, langs = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist()
+    known = _language_ids(langs)
     for low, high in text_hash.blocks(texts):
         words = text_hash.words_of([(t or b"").translate(_MARKS) + b"\n" for t in texts[low:high]])
-        salt = np.array([salts[x] for x in langs[low:high]], np.uint64)
-        ids = text_hash.mix(words.hashes + np.repeat(salt, np.diff(words.bounds)))
+        language = np.array([known[x] for x in langs[low:high]], np.uint64)
+        ids = text_hash.mix(words.hashes + np.repeat(language, np.diff(words.bounds)))
         ids[ids == 0] = 1
         ends = np.cumsum((words.data >= 10) & (words.data <= 13))[words.starts]
-        yield low, high, words, ids, np.append(True, ends[1:] != ends[:-1])[: len(ids)]
-
-
-def _columns(batch: pa.RecordBatch) -> tuple[list, list]:
-    return batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist()
+        yield words, ids, np.append(True, ends[1:] != ends[:-1])[: len(ids)], langs[low:high]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word id occurs, and under the id of each language, how many words it has."""
     for batch in text_hash.portions(batches):
-        texts, langs = _columns(batch)
-        for low, high, words, ids, _ in _pieces(texts, langs):
-            found, first, n = np.unique(ids, return_index=True, return_counts=True)
-            owner = np.searchsorted(words.bounds, first, side="right") - 1 + low
-            data = words.data.tobytes()
-            spelt = [data[a:b].lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([langs[i] for i in owner.tolist()], pa.string()), pa.array(spelt, pa.binary()).cast(pa.string()), pa.array(found.view(np.int64)), pa.array(n)],
-                ["lang", "word", "id", "n"],
-            )
+        for words, ids, _, langs in _pieces(batch):
+            found, n = np.unique(ids, return_counts=True)
+            totals: Counter[str] = Counter()
+            for lang, size in zip(langs, np.diff(words.bounds).tolist()):
+                totals[lang] += size
+            known = _language_ids(langs)
+            languages = np.array([known[x] for x in totals], np.uint64)
+            columns = np.append(found, languages).view(np.int64), np.append(n, list(totals.values())).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "n"])
 
 
 def _positions(keys: np.ndarray) -> np.ndarray:
@@ -141,20 +147,43 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _frequent_words(known):
-    """Each text as the ids of its frequent words, with a 0 wherever others or the end of a piece stand between."""
+    """Texts as the ids of their frequent words, and rows that say what the ids stand for.
+
+    A 0 stands wherever other words or the end of a piece lie between.  A row of ids is short
+    (unless a piece is long), so that no batch of rows is large.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
         for batch in text_hash.portions(batches):
-            for _, _, words, ids, begins in _pieces(*_columns(batch)):
+            for words, ids, begins, langs in _pieces(batch):
                 kept = np.flatnonzero(_passes(bits, ids))
                 piece = np.cumsum(begins)
                 apart = np.append(True, (np.diff(kept) > 1) | (np.diff(piece[kept]) > 0))[: len(kept)]
-                # a word between two gaps is in no phrase
-                alone = apart & np.append(apart[1:], True)[: len(kept)]
-                kept, apart = kept[~alone], apart[~alone]
-                flat = np.insert(ids[kept], np.flatnonzero(apart), 0)
-                yield pa.RecordBatch.from_arrays([pa.array([flat.view(np.int64)], pa.list_(pa.int64()))], ["ids"])
+                alone = apart & np.append(apart[1:], True)[: len(kept)]  # in no phrase of frequent words
+                flat = np.insert(ids[kept[~alone]], np.flatnonzero(apart[~alone]), 0)
+                gaps = np.flatnonzero(flat == 0)
+                cuts = np.unique(np.concatenate(([0], gaps[np.searchsorted(gaps, np.arange(ROW, gaps[-1], ROW))], [len(flat)]))) if len(gaps) else np.zeros(1, np.int64)
+                rows = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat.view(np.int64)))
+
+                named, first = np.unique(ids[kept], return_index=True)
+                at = kept[first]
+                owner = np.searchsorted(words.bounds, at, side="right") - 1
+                data = words.data.tobytes()
+                spelt = [data[a:b].lower() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+                languages = _language_ids(langs)
+                own = [langs[i] for i in owner.tolist()] + list(languages)
+                numbers = np.append(named, np.array(list(languages.values()), np.uint64)).view(np.int64)
+                none = len(rows) * [None]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.concat_arrays([rows, pa.nulls(len(own), rows.type)]),
+                        pa.array(none + own, pa.string()),
+                        pa.array(none + spelt + [b""] * len(languages), pa.binary()).cast(pa.string()),
+                        pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(numbers)]),
+                    ],
+                    ["ids", "lang", "word", "id"],
+                )
 
     return run
 
@@ -182,8 +211,7 @@ def _count_phrases(length: int, known, most: int = MOST):
             for a in range(0, len(counted), 50_000):
                 yield _as_rows(counted[a : a + 50_000], length)
 
-        for batch in batches:
-            lists = batch.column("ids")
+        for lists in (batch.column("ids").slice(low, SLICE) for batch in batches for low in range(0, batch.num_rows, SLICE)):
             ids = np.append(lists.flatten().to_numpy().view(np.uint64), np.uint64(0))
             at = np.arange(max(0, len(ids) - length + 1))
             for k in range(length):
@@ -211,12 +239,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """
     spark = docs.sparkSession
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = cut(docs.mapInArrow(_count_words, "lang string, word string, id long, n long").groupBy("lang", "word", "id").agg(F.sum("n").alias("n")))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = cut(words.where(F.col("n") >= least))
-    shared = spark.sparkContext.broadcast(frequent_filter(words.select(F.col("id").alias("key"))))
-    texts = settle(docs.mapInArrow(_frequent_words(shared), "ids array<long>"))
+    counts = cut(docs.mapInArrow(_count_words, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    shared = spark.sparkContext.broadcast(frequent_filter(counts.select(F.col("id").alias("key"))))
+    table = settle(docs.mapInArrow(_frequent_words(shared), "ids array<long>, lang string, word string, id long"))
     shared.unpersist()
+    texts = table.where("ids is not null").select("ids")
+    names = table.where("id is not null").groupBy("id").agg(F.min(F.struct("lang", "word")).alias("name"))
+    words = cut(counts.join(names, "id").select("name.lang", "name.word", "id", "n"))
+    totals, words = words.where("word = ''").select("lang", F.col("n").alias("total")), words.where("word <> ''")
     found, known = [words.select(F.array("id").alias("ids"), "n")], None
     for length in range(2, longest + 1):
         runs = texts.mapInArrow(_count_phrases(length, known), "ids array<long>, key long, n long")
