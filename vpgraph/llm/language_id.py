@@ -97,10 +97,15 @@ class LanguageModel:
 
     def label(self, texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the probabilities of its words; ``(words, languages)``."""
+        parts, lengths = [np.zeros((0, len(self.languages)), np.float32)], [np.zeros(0, np.int64)]
         for low, high in text_hash.blocks(texts):
             words = text_hash.words_of(texts[low:high])
-            found, _ = marginals(_word_weights(words, self.weights), np.diff(words.bounds), self.transitions)
-            yield from (found[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:]))
+            parts.append(_word_weights(words, self.weights).astype(np.float32))
+            lengths.append(np.diff(words.bounds))
+        sizes = np.concatenate(lengths)
+        found, _ = marginals(np.concatenate(parts), sizes, self.transitions)
+        ends = np.cumsum(sizes)
+        return (found[a:b] for a, b in zip(ends - sizes, ends))
 
 
 def fit(texts: list[bytes], labels: list[str], rounds: int = ROUNDS) -> LanguageModel:
@@ -166,7 +171,7 @@ def learn(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
 def _predictions(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: LanguageModel = model.value
-        for batch in text_hash.portions(batches):
+        for batch in text_hash.portions(batches, megabytes=12):
             texts = batch.column("text").to_pylist()
             names, scores = [], []
             for text, found in zip(texts, known.label([None if t is None else t.encode() for t in texts])):

@@ -73,11 +73,11 @@ def blocks(texts: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of a few megabytes of text, so that little of it is held as Python objects."""
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", megabytes: int = 4) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about so many megabytes of text, so that little of it is held as Python objects."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // (4 * _BLOCK_BYTES)
+        part = np.cumsum(lengths, dtype=np.int64) // (megabytes << 20)
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(low, high - low)
