@@ -2,9 +2,10 @@
 
 Phrases are counted length by length.  A phrase can only be frequent if the phrases of one word
 less at its start and at its end are, so a filter of fixed size holds the frequent ones of the
-length before, and only occurrences that pass it are counted.  Within a task, a trie of word ids
-over hash containers counts them; beyond a bound, whole subtrees leave it as sorted runs, which
-Spark merges.  Runs are dealt by the whole phrase and not by its first words, since phrases with
+length before.  What passes it is first counted by hash on the bits of another such filter; only
+phrases on bits with enough of them can be frequent, and are counted one by one.  Within a task,
+a trie of word ids over hash containers does so; beyond a bound, whole subtrees leave it as sorted
+runs, which Spark merges.  Runs are dealt by the whole phrase and not by its first words, since phrases with
 a common beginning may be a large share of all.
 
 Word ids are 64-bit hashes; two of a billion words share one with odds of about 1 in 40.
@@ -30,6 +31,8 @@ from . import text_hash
 LEAST, LONGEST, RANKS = 100, 5, 2000
 #: Bits of the filter of frequent phrases: 8 MB, however many phrases there are.
 FILTER_BITS = 1 << 26
+#: Bits of a filter that are counted together.
+BLOCK = 1 << 14
 #: Entries of a container before it bursts, and of a whole trie before subtrees leave it.
 BURST, MOST = 4096, 400_000
 #: Word ids in a row of the table of frequent words, about, and rows counted at once.
@@ -202,7 +205,67 @@ def _key(words: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _count_phrases(length: int, known, most: int = MOST):
+def _occurrences(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[np.ndarray]]:
+    """All phrases of ``length`` frequent words: for each place in a phrase, the ids there."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, SLICE):
+            ids = np.append(batch.column("ids").slice(low, SLICE).flatten().to_numpy().view(np.uint64), np.uint64(0))
+            at = np.arange(max(0, len(ids) - length + 1))
+            for k in range(length):
+                at = at[ids[at + k] != 0]
+            yield [ids[at + k] for k in range(length)]
+
+
+def _tally(length: int, known):
+    """How many phrases fall on each bit of the filter, as ``(block, places, counts)``; counts beyond 255 are 255."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(FILTER_BITS, np.uint8)
+        for columns in _occurrences(batches, length):
+            if known is not None:
+                both = _passes(known.value, _key(columns[:-1])) & _passes(known.value, _key(columns[1:]))
+                columns = [c[both] for c in columns]
+            at, n = np.unique(_positions(_key(columns)), return_counts=True)
+            tally[at] = np.minimum(tally[at] + n, 255)
+        at = np.flatnonzero(tally)
+        edges = np.searchsorted(at, np.arange(0, FILTER_BITS + 1, BLOCK))
+        filled = np.flatnonzero(np.diff(edges))
+        places, counts = (at % BLOCK).astype("<u2"), tally[at]
+        for low in range(0, len(filled), 1024):
+            blocks = filled[low : low + 1024].tolist()
+            parts = [[x[edges[i] : edges[i + 1]].tobytes() for i in blocks] for x in (places, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["block", "places", "counts"])
+
+    return run
+
+
+def _full_bits(least: int):
+    """The bits on which at least ``least`` phrases fall, for all blocks of a partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "places", "counts"))):
+                total = sums.setdefault(block, np.zeros(BLOCK, np.uint8))
+                at = np.frombuffer(places, "<u2")
+                total[at] = np.minimum(total[at].astype(np.uint16) + np.frombuffer(counts, np.uint8), 255)
+        full = {block: np.packbits(total >= min(least, 255), bitorder="little").tobytes() for block, total in sums.items()}
+        yield pa.RecordBatch.from_arrays([pa.array(full.keys(), pa.int32()), pa.array(full.values(), pa.binary())], ["block", "bits"])
+
+    return run
+
+
+def crowded_filter(texts: DataFrame, length: int, known, least: int) -> np.ndarray:
+    """A filter that all phrases of ``length`` words with ``least`` occurrences pass, and few others while the corpus is small against it."""
+    tallies = texts.mapInArrow(_tally(length, known), "block int, places binary, counts binary")
+    found = tallies.repartition("block").mapInArrow(_full_bits(least), "block int, bits binary").toArrow()
+    words = np.zeros((FILTER_BITS // BLOCK, BLOCK // 64), np.uint64)
+    for block, bits in zip(found.column("block").to_pylist(), found.column("bits").to_pylist()):
+        words[block] = np.frombuffer(bits, np.uint64)
+    return words.ravel()
+
+
+def _count_phrases(length: int, crowded, most: int = MOST):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
 
@@ -211,17 +274,11 @@ def _count_phrases(length: int, known, most: int = MOST):
             for a in range(0, len(counted), 50_000):
                 yield _as_rows(counted[a : a + 50_000], length)
 
-        for lists in (batch.column("ids").slice(low, SLICE) for batch in batches for low in range(0, batch.num_rows, SLICE)):
-            ids = np.append(lists.flatten().to_numpy().view(np.uint64), np.uint64(0))
-            at = np.arange(max(0, len(ids) - length + 1))
-            for k in range(length):
-                at = at[ids[at + k] != 0]
-            if known is not None:
-                for k in (0, 1):
-                    at = at[_passes(known.value, _key([ids[at + k + j] for j in range(length - 1)]))]
-            columns = [ids[at + k] for k in range(length)]
-            _, first, n = np.unique(_key(columns), return_index=True, return_counts=True)
-            phrases = np.stack([c[first] for c in columns], axis=1).astype(">u8").tobytes()
+        for columns in _occurrences(batches, length):
+            keys = _key(columns)
+            chosen = np.flatnonzero(_passes(crowded.value, keys))
+            _, first, n = np.unique(keys[chosen], return_index=True, return_counts=True)
+            phrases = np.stack([c[chosen[first]] for c in columns], axis=1).astype(">u8").tobytes()
             for i, times in enumerate(n.tolist()):
                 trie.add(phrases[i * length * _WORD : (i + 1) * length * _WORD], times)
             if len(trie) > most:
@@ -249,8 +306,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     totals, words = words.where("word = ''").select("lang", F.col("n").alias("total")), words.where("word <> ''")
     found, known = [words.select(F.array("id").alias("ids"), "n")], None
     for length in range(2, longest + 1):
-        runs = texts.mapInArrow(_count_phrases(length, known), "ids array<long>, key long, n long")
+        crowded = spark.sparkContext.broadcast(crowded_filter(texts, length, known, least))
+        runs = texts.mapInArrow(_count_phrases(length, crowded), "ids array<long>, key long, n long")
         level = cut(runs.groupBy("ids", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        crowded.unpersist()
         found.append(level.select("ids", "n"))
         if known is not None:
             known.unpersist()
