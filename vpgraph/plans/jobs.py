@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import REPORT_COLUMNS, both_ends, has_null_end
 from ..operators import edges as ops
-from ..operators import components, lists, peeling, reach, statistics, walks
+from ..operators import components, entities, lists, peeling, reach, statistics, walks
 from ..session import cut, work_dir
 from ..sources import vp_store
 from ..sources.report_store import ReportSink, export_report_csv, read_report_csv
@@ -244,6 +244,48 @@ def condensed_path_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.condensed_paths(e, groups)
 
 
+def class_link_summary_job(spark: SparkSession, data_dir: str, type_pred: str = "10017") -> DataFrame:
+    """Which classes each predicate links, and how often."""
+    return entities.class_links(edges_of(spark, data_dir), type_pred)
+
+
+def subject_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sets of predicates occur together on one subject, and how often."""
+    return entities.subject_shapes(edges_of(spark, data_dir))
+
+
+def organisation_citation_flow_job(spark: SparkSession, data_dir: str, cites: str = "10071", author: str = "10133", employer: str = "10151") -> DataFrame:
+    """How often the papers of each organisation cite those of each other one."""
+    return entities.citation_flow(edges_of(spark, data_dir), cites, author, employer)
+
+
+def sameas_merged_store_job(spark: SparkSession, data_dir: str, same: str = "10090") -> DataFrame:
+    """The store with one id for each set of equal nodes; it and the replaced ids are written beside the job's other tables."""
+    e = cut(edges_of(spark, data_dir))
+    replaced = cut(entities.equal_nodes(e, same))
+    replaced.write.parquet(work_dir(spark, "replaced-nodes"))
+    merged = cut(entities.merged_edges(e, replaced, same))
+    vp_store.write_into_folders(merged, work_dir(spark, "vp-merged-nodes"))
+    return merged
+
+
+def inferred_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that follow from the store: heads work for and workers belong to organisations, and parts of parts are parts.
+
+    A store with stored and implied edges is written beside the job's other tables.
+    """
+    e = cut(edges_of(spark, data_dir))
+    found = cut(entities.implied(e, broader={"10166": "10151", "10151": "10042"}, transitive=["10051", "10102", "10195"]))
+    vp_store.write_into_folders(e.unionByName(found), work_dir(spark, "vp-inferred"))
+    return found
+
+
+def event_schedule_job(spark: SparkSession, data_dir: str, precedes: str = "10102") -> DataFrame:
+    """Earliest and latest times of the events of every project."""
+    e = edges_of(spark, data_dir).where(F.col("pred") == precedes)
+    return entities.schedule(reports.with_weights(e, spark.read.parquet(_path(data_dir, "edge_weights.parquet"))))
+
+
 def weighted_longest_path_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest path of every predicate, by the largest weight known of each edge, or 1."""
     weights = spark.read.parquet(_path(data_dir, "edge_weights.parquet"))

@@ -261,6 +261,12 @@ def table_report(
     return rows_to_report(spark, rows)
 
 
+def with_weights(edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """``edges`` with the largest weight known of each in a column ``w``, or 1."""
+    known = weights.groupBy("pred", "sub", "obj").agg(F.max("weight").alias("w"))
+    return edges.join(known, ["pred", "sub", "obj"], "left").select("pred", "sub", "obj", F.coalesce("w", F.lit(1)).cast("long").alias("w"))
+
+
 def weighted_report(triples: DataFrame, preds: DataFrame, weights: DataFrame) -> DataFrame:
     """``(pred, edges, nodes, longest_weight, status)`` for the ids in ``preds``, with edges that carry weights.
 
@@ -268,9 +274,7 @@ def weighted_report(triples: DataFrame, preds: DataFrame, weights: DataFrame) ->
     without one weighs 1, and pairs that are no edge are ignored.
     """
     edges = cut(distinct_edges(triples))
-    known = weights.groupBy("pred", "sub", "obj").agg(F.max("weight").alias("w"))
-    weighted = edges.join(known, ["pred", "sub", "obj"], "left").select("pred", "sub", "obj", F.coalesce("w", F.lit(1)).cast("long").alias("w"))
-    heaviest = exact_levels(cut(weighted)).summary
+    heaviest = exact_levels(cut(with_weights(edges, weights))).summary
     rows = triples.groupBy("pred").agg(F.count_if(has_null_end()).alias("nulls"))
     counts = edges.groupBy("pred").agg(F.count("*").alias("edges"))
     nodes = node_set(edges).groupBy("pred").agg(F.count("*").alias("nodes"))

@@ -4,7 +4,8 @@ Layout::
 
     <root>/<predicate id>/part-*.parquet     columns sub BIGINT, obj BIGINT
 
-The folder name is the predicate id text itself.  Writers stage rows with one
+The folder name is the predicate id text itself, but for signs that file systems or
+readers give a meaning of their own; these are written as %XX.  Writers stage rows with one
 distributed ``partitionBy`` write and then move the finished files into their
 predicate folders, so a store of any size is written by a single Spark job and
 a handful of file-system renames, never by one job per predicate.  Readers scan
@@ -14,6 +15,7 @@ file's folder name.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -37,6 +39,8 @@ from ..session import cut
 EDGE_SCHEMA = T.StructType([T.StructField("sub", T.LongType()), T.StructField("obj", T.LongType())])
 
 _STAGE_PREFIX = "_staging-"
+#: Readers pass over names that start with _ or a dot.
+_CODED = re.compile(r"^[_.]|[^\w .~+-]")
 
 
 # --------------------------------------------------------------------------- file system
@@ -73,12 +77,17 @@ def list_vp_folders(spark: SparkSession, root: str) -> list[VpFolder]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and _visible(name):
-            out.append(VpFolder(name, status.getPath().toString()))
+            out.append(VpFolder(unquote(name), status.getPath().toString()))
     return sorted(out, key=lambda f: f.pred)
 
 
+def folder_name(pred: str) -> str:
+    """The name of a predicate's folder."""
+    return _CODED.sub(lambda sign: "".join(f"%{byte:02X}" for byte in sign.group().encode()), pred)
+
+
 def folder_path(root: str, pred: str) -> str:
-    return f"{root.rstrip('/')}/{pred}"
+    return f"{root.rstrip('/')}/{folder_name(pred)}"
 
 
 def _move_partition_output(spark: SparkSession, staged: str, root: str, column: str) -> list[str]:
@@ -96,9 +105,7 @@ def _move_partition_output(spark: SparkSession, staged: str, root: str, column:
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
         value = unquote(name[len(prefix):])
-        if not _visible(value):
-            raise ValueError(f"predicate id {value!r} can't name a folder: readers pass over names that start with _ or .")
-        target = _child(spark, root, value)
+        target = _child(spark, root, folder_name(value))
         fs.mkdirs(target)
         for part in fs.listStatus(status.getPath()):
             part_name = part.getPath().getName()
@@ -156,9 +163,10 @@ def build_vp_store(triples: DataFrame, ids: DataFrame | None, root: str) -> list
 
 
 def _pred_from_file_path() -> F.Column:
-    """Predicate id = name of the folder holding the file, URI-decoded."""
+    """The predicate id from the folder holding the file: decoded once for the URI, once for the folder's own name."""
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    decode = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    return decode(decode(folder))
 
 
 def read_vp(spark: SparkSession, root: str, pred: str) -> DataFrame:
