@@ -93,9 +93,9 @@ def test_damaged_folders_leave_the_rest_alone(spark, tmp_path):
     assert checked == status
 
 
-def test_ids_that_readers_would_pass_over_are_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="_hidden"):
-        vp_store.build_vp_store(graph(spark, _hidden=FOREST), None, str(tmp_path / "store"))
+def test_ids_that_readers_would_pass_over_are_kept(spark, tmp_path):
+    vp_store.build_vp_store(spark.createDataFrame([("_hidden", 1, 2)], "pred string, sub long, obj long"), None, str(tmp_path / "store"))
+    assert [f.pred for f in vp_store.list_vp_folders(spark, str(tmp_path / "store"))] == ["_hidden"]
 
 
 def test_merge_adds_each_edge_once(spark, tmp_path):

@@ -32,6 +32,7 @@ from ..functions.columns import (
     OK,
     REPORT_SCHEMA,
     SEED_ABSENT,
+    both_ends,
     has_null_end,
 )
 from ..operators.edges import distinct_edges, node_set
@@ -70,18 +71,18 @@ class ReportRun:
             self.sink.append_rows(rows)
 
 
-def _per_predicate_counts(triples: DataFrame) -> dict[str, _Counts]:
+def counted_rows(triples: DataFrame) -> DataFrame:
+    """The distinct rows ``(pred, sub, obj)`` with how often each occurs (``n``), materialised: all that a report needs of its input."""
+    return cut(triples.groupBy("pred", "sub", "obj").agg(F.count("*").alias("n")))
+
+
+def _per_predicate_counts(counted: DataFrame) -> dict[str, _Counts]:
     """Rows, null-end rows, distinct edges and nodes per predicate (one small row each)."""
-    raw = triples.groupBy("pred").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.when(has_null_end(), 1).otherwise(0)).alias("null_rows")
+    edges = counted.groupBy("pred").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(has_null_end(), F.col("n")).otherwise(0)).alias("null_rows"), F.count_if(both_ends()).alias("edges")
     )
-    edges = distinct_edges(triples)
-    e = edges.groupBy("pred").agg(F.count(F.lit(1)).alias("edges"))
-    n = node_set(edges).groupBy("pred").agg(F.count(F.lit(1)).alias("nodes"))
-    out = {}
-    for row in raw.join(e, "pred", "left").join(n, "pred", "left").collect():
-        out[row.pred] = _Counts(row.rows, row.null_rows or 0, row.edges or 0, row.nodes or 0)
-    return out
+    nodes = node_set(counted.where(both_ends())).groupBy("pred").agg(F.count("*").alias("nodes"))
+    return {r.pred: _Counts(r.rows, r.null_rows, r.edges, r.nodes or 0) for r in edges.join(nodes, "pred", "left").collect()}
 
 
 def compute_report(
@@ -92,7 +93,7 @@ def compute_report(
     seed: int = 0,
     run: ReportRun | None = None,
 ) -> list[tuple]:
-    """Report rows for ``preds`` from raw triples ``(pred, sub, obj)``.
+    """Report rows for ``preds`` from raw triples ``(pred, sub, obj)``, or from their ``counted_rows``.
 
     ``method``: ``bounded`` (longest walk capped at ``k``; a cycle gives
     ``k``), ``exact`` (longest path, ``CYCLIC`` on a cycle), ``max_id_seed``
@@ -104,7 +105,8 @@ def compute_report(
     spark = triples.sparkSession
     run = run or ReportRun(None)
     wanted = set(preds)
-    counts = _per_predicate_counts(triples)
+    counted = triples if "n" in triples.columns else counted_rows(triples)
+    counts = _per_predicate_counts(counted)
     early, valid = [], []
     for p in sorted(wanted):
         c = counts.get(p)
@@ -118,7 +120,7 @@ def compute_report(
     if not valid:
         return run.rows
     valid_df = spark.createDataFrame([(p,) for p in valid], "pred string")
-    edges = cut(distinct_edges(triples).join(F.broadcast(valid_df), "pred", "left_semi"))
+    edges = counted.where(both_ends()).join(F.broadcast(valid_df), "pred", "left_semi").select("pred", "sub", "obj")
 
     def row(p: str, longest: int | None, status: str) -> tuple:
         c = counts[p]
@@ -205,6 +207,21 @@ def select_folders(
     return [f for f in folders if f.pred in keep]
 
 
+def _read_counted(spark: SparkSession, folders: list[VpFolder]) -> tuple[DataFrame, dict[str, str]]:
+    """The ``counted_rows`` of all folders that can be read, in one scan if all can, and the status of the others.
+
+    A missing column reads as nulls, so folders without any value in a column have their files looked at.
+    """
+    try:
+        counted = counted_rows(read_vp_folders(spark, folders))
+        filled = {r.pred for r in counted.groupBy("pred").agg(F.count("sub").alias("s"), F.count("obj").alias("o")).where("s > 0 and o > 0").collect()}
+        _, bad = split_readable(spark, [f for f in folders if f.pred not in filled])
+        return counted, bad
+    except Exception:
+        good, bad = split_readable(spark, folders)
+        return counted_rows(read_vp_folders(spark, good)), bad
+
+
 def store_report(
     spark: SparkSession,
     store_root: str,
@@ -237,11 +254,11 @@ def store_report(
         present = sink.reported_preds()
         folders = [f for f in folders if f.pred not in present]
     run = ReportRun(sink)
-    good, bad = split_readable(spark, folders)
+    counted, bad = _read_counted(spark, folders)
     run.emit([(p, None, None, None, status) for p, status in sorted(bad.items())])
+    good = [f.pred for f in folders if f.pred not in bad]
     if good:
-        triples = read_vp_folders(spark, good)
-        compute_report(triples, [f.pred for f in good], method, k, seed, run)
+        compute_report(counted, good, method, k, seed, run)
     if sink is not None:
         return sink.read()
     return rows_to_report(spark, run.rows)
