@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ..session import cut
+from . import text_hash
 from .worker_memory import kept
 
 CHUNK = 50_000
@@ -146,7 +147,7 @@ def _arrays(codes: list[bytes]) -> pa.Array:
 def _encode_whole(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = kept(PieceCodec, path)
-        for batch in batches:
+        for batch in text_hash.portions(batches):
             codes = [codec.encode(" " + t if (t := x.as_py()) else "") for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.zeros(len(codes), np.int32)), _arrays(codes)], ["id", "part", "ids"])
 
@@ -266,7 +267,7 @@ def decode(encoded: DataFrame, model: str | None = None, id: str = "doc_id") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = kept(PieceCodec, path)
-        for batch in batches:
+        for batch in (whole.slice(low, 500) for whole in batches for low in range(0, whole.num_rows, 500)):
             texts = [codec.decode(x.values.to_numpy()) for x in batch.column("ids")]
             texts = [t[1:] if part == 0 else t for t, part in zip(texts, batch.column("part").to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "part", "ids", "text"])
