@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut
 from .edges import dense_index, node_set, reverse_edges
+from .spread import in_parts, large_keys, repeated
 
 DONE = "DONE"  # acyclic, fully peeled
 STALLED = "STALLED"  # a cycle remains
@@ -82,6 +83,7 @@ def peel(
     edges: DataFrame,
     max_rounds: int | None = None,
     on_finished: Callable[[list[tuple[str, str, int]]], None] | None = None,
+    hub_edges: int = 1_000_000,
 ) -> PeelResult:
     """Peel sources off ``edges`` ``(pred, sub, obj[, w])`` (distinct, non-null) for all predicates.
 
@@ -95,6 +97,9 @@ def peel(
 
     With ``max_rounds`` the loop stops after that many rounds; predicates still
     holding edges then have levels of at least ``max_rounds`` left open.
+    Subjects with at least ``hub_edges`` edges have them dealt over several tasks,
+    where they stay for all rounds; what a round finds out about such a subject
+    is repeated for each of its parts.
     ``on_finished`` is called after every round with the ``(pred, outcome,
     rounds)`` of the predicates that finished or stalled in it, and once at
     the end with the open ones, so callers can save results as they appear.
@@ -105,6 +110,11 @@ def peel(
     state = cut(
         edges.select("pred", "sub", "obj", w.alias("w"), F.lit(0).cast("long").alias("sl"), F.lit(True).alias("kept"))
     )
+    hubs = large_keys(state, ["pred", "sub"], hub_edges)
+    subject = ["pred", "sub"]
+    if hubs is not None:
+        state = in_parts(state, hubs, subject, "obj")
+        subject = [*subject, "part"]
     removed_parts: list[DataFrame] = []
     leftover_parts: list[DataFrame] = []
     outcome_rows: list[tuple[str, str, int]] = []
@@ -117,10 +127,11 @@ def peel(
             F.max(F.col("kept").cast("int")).alias("has_in"),
             F.max(F.when(~F.col("kept"), F.col("sl") + F.col("w"))).alias("offer"),
         )
+        if hubs is not None:
+            offer = repeated(offer, hubs, ["pred", "sub"])
         live = src.where(F.col("kept"))
-        step = live.drop("kept").join(offer, ["pred", "sub"], "left").select(
-            "pred",
-            "sub",
+        step = live.drop("kept").join(offer, subject, "left").select(
+            *subject,
             "obj",
             "w",
             F.greatest(F.col("sl"), F.coalesce(F.col("offer"), F.col("sl"))).alias("sl"),
@@ -172,9 +183,11 @@ def _union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
-def _jump_chains(edges: DataFrame) -> DataFrame:
+def jump_chains(edges: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """Shortcut every node with exactly one in-edge to its nearest junction.
 
+    ``edges`` is ``(pred, sub, obj, w)``; nodes in ``stops`` ``(pred, id)`` count as junctions too.
+
     Returns ``(pred, id, anc, d)`` for each node with in-degree 1: ``anc`` is
     the first node up its chain of single in-edges whose in-degree is not 1
     (a source or a merge point) and ``d`` the weight of the edges to it; ``anc``
@@ -188,6 +201,8 @@ def _jump_chains(edges: DataFrame) -> DataFrame:
     """
     indeg = edges.groupBy("pred", F.col("obj").alias("id")).agg(F.count(F.lit(1)).alias("indeg"), F.min("w").alias("least"))
     single = indeg.where("indeg = 1 and least >= 0").select("pred", "id")
+    if stops is not None:
+        single = single.join(stops, ["pred", "id"], "left_anti")
     links = edges.join(single.withColumnRenamed("id", "obj"), ["pred", "obj"], "left_semi").select(
         "pred", F.col("obj").alias("id"), F.col("sub").alias("anc"), F.col("w").alias("d")
     )
@@ -232,7 +247,7 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     ``edges`` is ``(pred, sub, obj[, w])``; without weights every edge counts 1.
 
     Long chains of single in-edges would cost one peeling round per edge.
-    They are shortcut by pointer doubling (``_jump_chains``); the peeling then
+    They are shortcut by pointer doubling (``jump_chains``); the peeling then
     runs on the much shallower graph of junctions (sources and merge points)
     whose edges carry the chain lengths as weights.  A node inside a chain
     gets its junction's level plus its distance from it.  Nodes of chains
@@ -243,7 +258,7 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     kind = "long" if "w" in edges.columns else "int"
     w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long").alias("w")
     e = edges.select("pred", "sub", "obj", w)
-    jumps = _jump_chains(e)
+    jumps = jump_chains(e)
     into_junction = e.join(
         jumps.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti"
     )
@@ -254,7 +269,8 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
         "obj",
         (F.col("w") + F.coalesce("ad", F.lit(0))).alias("w"),
     )
-    contracted = contracted.groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
+    # Rows move between join and grouping, so that Spark may split the join's large partitions.
+    contracted = contracted.repartition("pred", "sub", "obj").groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
     junction_lvl = peel(contracted).levels().withColumn("present", F.lit(True))
     nodes = node_set(e)
     # Junctions: every node not inside a chain.  One absent from the contracted

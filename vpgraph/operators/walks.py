@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import keep_larger, send_if_longer
 from ..session import cut
 from .edges import max_node, node_set
-from .peeling import exact_levels
+from .peeling import exact_levels, jump_chains
 from .pregel import pregel
 
 
@@ -47,18 +49,31 @@ def seeded_walk_values(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
 
 
 def reachable_edges(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Edges whose subject is reachable from the predicate's seed (breadth-first, to a fixpoint)."""
-    visited = cut(seeds.select("pred", "id"))
-    frontier = visited
-    e = cut(edges.select("pred", "sub", "obj"))
+    """Edges whose subject is reachable from the predicate's seed, to a fixpoint.
+
+    A node with a single in-edge is reached exactly if the junction above its chain is.  So the
+    search goes from junction to junction (seeds, sources and nodes with several in-edges), and
+    a chain of any length takes one round after its shortcuts are known.
+    """
+    e = cut(edges.select("pred", "sub", "obj").join(seeds.select("pred").distinct(), "pred", "left_semi"))
+    chained = jump_chains(e.withColumn("w", F.lit(1)), seeds.select("pred", "id"))
+    above = chained.select("pred", F.col("id").alias("sub"), "anc", F.lit(True).alias("inside"))
+    start = F.when(F.col("inside"), F.col("anc")).otherwise(F.col("sub"))
+    hops = e.join(chained.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti").join(above, ["pred", "sub"], "left")
+    hops = cut(hops.select("pred", start.alias("sub"), "obj").where("sub is not null").distinct())
+    frontier = cut(seeds.select("pred", "id"))
+    visited = [frontier]
     while True:
-        step = frontier.withColumnRenamed("id", "sub").join(e, ["pred", "sub"]).select("pred", F.col("obj").alias("id")).distinct()
-        new = cut(step.join(visited, ["pred", "id"], "left_anti"))
-        if new.isEmpty():
+        step = frontier.withColumnRenamed("id", "sub").join(hops, ["pred", "sub"]).select("pred", F.col("obj").alias("id")).distinct()
+        frontier = cut(step.join(reduce(DataFrame.unionByName, visited), ["pred", "id"], "left_anti"))
+        if frontier.isEmpty():
             break
-        visited = cut(visited.unionByName(new))
-        frontier = new
-    return e.join(visited.withColumnRenamed("id", "sub"), ["pred", "sub"], "left_semi")
+        visited.append(frontier)
+        if len(visited) == 16:  # keeps the plan short
+            visited = [cut(reduce(DataFrame.unionByName, visited))]
+    junctions = reduce(DataFrame.unionByName, visited)
+    inside = chained.join(junctions.withColumnRenamed("id", "anc"), ["pred", "anc"], "left_semi").select("pred", "id")
+    return e.join(junctions.unionByName(inside).withColumnRenamed("id", "sub"), ["pred", "sub"], "left_semi")
 
 
 def seeded_longest_paths(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -457,6 +457,13 @@ def read_vp_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vp_store.read_vp_all(spark, build_store(spark, data_dir))
 
 
+def partitioned_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the triples as a table partitioned by predicate, and read it back."""
+    root = work_dir(spark, "partitioned-store")
+    vp_store.write_partitioned_store(triples(spark, data_dir), root)
+    return vp_store.read_vp_all(spark, root)
+
+
 def vp_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vp_store.vp_catalogue(spark, build_store(spark, data_dir))
 

@@ -4,7 +4,13 @@ Layout::
 
     <root>/<predicate id>/part-*.parquet     columns sub BIGINT, obj BIGINT
 
-The folder name is the predicate id text itself, but for signs that file systems or
+or, as Spark's own partitioned tables have it::
+
+    <root>/pred=<predicate id>/part-*.parquet
+
+All readers take both.  In the second, filters on ``pred`` skip whole folders when the entire store is read.
+
+In the first, the folder name is the predicate id text itself, but for signs that file systems or
 readers give a meaning of their own; these are written as %XX.  Writers stage rows with one
 distributed ``partitionBy`` write and then move the finished files into their
 predicate folders, so a store of any size is written by a single Spark job and
@@ -39,6 +45,7 @@ from ..session import cut
 EDGE_SCHEMA = T.StructType([T.StructField("sub", T.LongType()), T.StructField("obj", T.LongType())])
 
 _STAGE_PREFIX = "_staging-"
+_PARTITION = "pred="
 #: Readers pass over names that start with _ or a dot.
 _CODED = re.compile(r"^[_.]|[^\w .~+-]")
 
@@ -67,6 +74,10 @@ class VpFolder:
     pred: str
     path: str
 
+    @property
+    def is_partition(self) -> bool:
+        return self.path.rsplit("/", 1)[-1].startswith(_PARTITION)
+
 
 def list_vp_folders(spark: SparkSession, root: str) -> list[VpFolder]:
     """List the predicate folders of a store (metadata only, like partition discovery)."""
@@ -77,7 +88,7 @@ def list_vp_folders(spark: SparkSession, root: str) -> list[VpFolder]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and _visible(name):
-            out.append(VpFolder(unquote(name), status.getPath().toString()))
+            out.append(VpFolder(unquote(name.removeprefix(_PARTITION)), status.getPath().toString()))
     return sorted(out, key=lambda f: f.pred)
 
 
@@ -159,6 +170,12 @@ def build_vp_store(triples: DataFrame, ids: DataFrame | None, root: str) -> list
     return sorted(written)
 
 
+def write_partitioned_store(triples: DataFrame, root: str) -> None:
+    """Write ``(pred, sub, obj)`` rows as a new table partitioned by predicate: one folder ``pred=<id>`` for each id with rows."""
+    rows = triples.select("pred", F.col("sub").cast("long"), F.col("obj").cast("long"))
+    rows.hint("rebalance", F.col("pred")).write.partitionBy("pred").parquet(root)
+
+
 # --------------------------------------------------------------------------- readers
 
 
@@ -166,7 +183,7 @@ def _pred_from_file_path() -> F.Column:
     """The predicate id from the folder holding the file: decoded once for the URI, once for the folder's own name."""
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     decode = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
-    return decode(decode(folder))
+    return decode(F.regexp_replace(decode(folder), f"^{_PARTITION}", ""))
 
 
 def read_vp(spark: SparkSession, root: str, pred: str) -> DataFrame:
@@ -174,9 +191,8 @@ def read_vp(spark: SparkSession, root: str, pred: str) -> DataFrame:
 
     A missing folder is an error; an empty table gives no rows.
     """
-    path = folder_path(root, pred)
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
+    path = next((f.path for f in list_vp_folders(spark, root) if f.pred == pred), None)
+    if path is None:
         raise FileNotFoundError(f"no VP folder for predicate {pred!r} under {root}")
     df = spark.read.parquet(path)
     from .tables import require_columns
@@ -195,7 +211,10 @@ def read_vp_folders(spark: SparkSession, folders: list[VpFolder]) -> DataFrame:
 
 def read_vp_all(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole store in one scan as ``(pred, sub, obj)``; empty folders add no rows."""
-    return read_vp_folders(spark, list_vp_folders(spark, root))
+    folders = list_vp_folders(spark, root)
+    if folders and all(f.is_partition for f in folders):
+        return spark.read.schema("pred string, sub bigint, obj bigint").parquet(root).select("pred", "sub", "obj")
+    return read_vp_folders(spark, folders)
 
 
 def vp_catalogue(spark: SparkSession, root: str) -> DataFrame:
