@@ -106,3 +106,31 @@ def test_both_layouts_hold_the_same_rows(spark, tmp_path):
     assert rows_of(reports.store_report(spark, parted)) == rows_of(reports.store_report(spark, plain))
     plan = whole.where("pred = '7'")._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PartitionFilters: [isnotnull(pred" in plan
+
+
+def test_stopped_exact_report_keeps_what_is_finished(spark, tmp_path, monkeypatch):
+    """Predicates of different depth finish in different rounds; the run is stopped after the first."""
+    deep = [("deep", i, i + d) for i in range(12) for d in (1, 2)]
+    shallow = [("shallow", 1, 2), ("shallow", 2, 3), ("shallow", 9, 3)]
+    rings = [("ring", 1, 2), ("ring", 2, 3), ("ring", 3, 1), ("ring", 7, 8), ("tail", 1, 2), ("tail", 2, 1), ("tail", 2, 5)]
+    triples = spark.createDataFrame(deep + shallow + rings + [("chain", i, i + 1) for i in range(40)], EDGES)
+    root, report = str(tmp_path / "store"), str(tmp_path / "report")
+    vp_store.build_vp_store(triples, None, root)
+    append = reports.ReportSink.append_rows
+
+    def stop_at_deep(sink, rows):
+        if any(r[0] == "deep" for r in rows):
+            raise RuntimeError("stopped")
+        append(sink, rows)
+
+    monkeypatch.setattr(reports.ReportSink, "append_rows", stop_at_deep)
+    with pytest.raises(RuntimeError):
+        reports.store_report(spark, root, reports.EXACT, report_path=report)
+    assert {"shallow", "chain", "ring", "tail"} == reports.ReportSink(spark, report).reported_preds()
+    added = []
+    monkeypatch.setattr(reports.ReportSink, "append_rows", lambda sink, rows: added.extend(rows) or append(sink, rows))
+    whole = reports.store_report(spark, root, reports.EXACT, report_path=report).collect()
+    assert [r[0] for r in added] == ["deep"]
+    assert {(r["pred"], r["longest_path"], r["status"]) for r in whole} == {
+        ("deep", 12, "OK"), ("shallow", 2, "OK"), ("chain", 40, "OK"), ("ring", None, "CYCLIC"), ("tail", None, "CYCLIC"),
+    }

@@ -24,6 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class PeelResult:
 def peel(
     edges: DataFrame,
     max_rounds: int | None = None,
-    on_finished: Callable[[list[tuple[str, str, int]]], None] | None = None,
+    on_finished: Callable[[list[tuple[str, str, int]], DataFrame], None] | None = None,
     hub_edges: int = 1_000_000,
 ) -> PeelResult:
     """Peel sources off ``edges`` ``(pred, sub, obj[, w])`` (distinct, non-null) for all predicates.
@@ -102,7 +103,8 @@ def peel(
     is repeated for each of its parts.
     ``on_finished`` is called after every round with the ``(pred, outcome,
     rounds)`` of the predicates that finished or stalled in it, and once at
-    the end with the open ones, so callers can save results as they appear.
+    the end with the open ones, so callers can save results as they appear.  Its
+    second argument holds the edges ``(pred, w, sl)`` peeled since the call before.
     """
     spark = edges.sparkSession
     w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long")
@@ -116,6 +118,7 @@ def peel(
         state = in_parts(state, hubs, subject, "obj")
         subject = [*subject, "part"]
     removed_parts: list[DataFrame] = []
+    told = 0
     leftover_parts: list[DataFrame] = []
     outcome_rows: list[tuple[str, str, int]] = []
     stalled_all: list[str] = []
@@ -149,9 +152,10 @@ def peel(
         finished = sorted(p for p, f in seen.items() if f == {False})
         newly = [(p, STALLED, r) for p in stalled] + [(p, DONE, r) for p in finished]
         outcome_rows += newly
-        if on_finished is not None and newly:
-            on_finished(newly)
         removed_parts.append(state.where(~F.col("kept")))
+        if on_finished is not None and newly:
+            on_finished(newly, _levels_of(removed_parts[told:]))
+            told = len(removed_parts)
         if stalled:
             leftover_parts.append(state.where(F.col("pred").isin(stalled)))
             stalled_all += stalled
@@ -166,7 +170,7 @@ def peel(
         open_preds = sorted(row.pred for row in live.select("pred").distinct().collect())
         outcome_rows += [(p, OPEN, r) for p in open_preds]
         if on_finished is not None and open_preds:
-            on_finished([(p, OPEN, r) for p in open_preds])
+            on_finished([(p, OPEN, r) for p in open_preds], _levels_of(removed_parts[told:] or [state.limit(0)]))
         leftover_parts.append(live)
     cols = ["pred", "sub", "obj", "w", "sl"]
     empty = spark.createDataFrame([], "pred string, sub bigint, obj bigint, w bigint, sl bigint")
@@ -176,6 +180,10 @@ def peel(
     return PeelResult(outcome, removed, leftover, edges, max_rounds)
 
 
+def _levels_of(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [p.select("pred", "w", "sl") for p in parts])
+
+
 def _union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     out = empty
     for p in parts:
@@ -228,6 +236,45 @@ def jump_chains(edges: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     return state.select("pred", "id", F.when(~F.col("open"), F.col("anc")).alias("anc"), "d")
 
 
+def _contracted(e: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``jump_chains(e)``, and the edges between junctions ``(pred, sub, obj, w)`` that stand for whole chains."""
+    jumps = jump_chains(e)
+    into_junction = e.join(
+        jumps.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti"
+    )
+    src_jump = jumps.select("pred", F.col("id").alias("sub"), F.col("anc").alias("a"), F.col("d").alias("ad"), F.lit(True).alias("chained"))
+    contracted = into_junction.join(src_jump, ["pred", "sub"], "left").select(
+        "pred",
+        F.when(F.col("chained").isNull(), F.col("sub")).when(F.col("a").isNotNull(), F.col("a")).otherwise(F.col("obj")).alias("sub"),
+        "obj",
+        (F.col("w") + F.coalesce("ad", F.lit(0))).alias("w"),
+    )
+    # Rows move between join and grouping, so that Spark may split the join's large partitions.
+    contracted = contracted.repartition("pred", "sub", "obj").groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
+    return jumps, contracted
+
+
+def exact_lengths(edges: DataFrame, on_finished: Callable[[list[tuple[str, bool, int | None]]], None]) -> None:
+    """Hand over ``(pred, cyclic, longest)`` of every predicate with edges as soon as it is known.
+
+    ``edges`` is ``(pred, sub, obj[, w])``.  As in ``exact_levels``, chains are contracted first.
+    Each junction also gets an edge to the far end of its heaviest chain, and a ring without any
+    junction gets a loop, so that the peeled edges alone tell how long the longest path is.
+    """
+    w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long").alias("w")
+    jumps, contracted = _contracted(edges.select("pred", "sub", "obj", w))
+    ends = jumps.groupBy("pred", "anc").agg(F.max_by("id", "d").alias("obj"), F.max("d").alias("w"))
+    ends = ends.select("pred", F.coalesce("anc", "obj").alias("sub"), "obj", "w")
+    longest: dict[str, int] = {}
+
+    def finished(batch: list[tuple[str, str, int]], peeled: DataFrame) -> None:
+        for row in peeled.groupBy("pred").agg(F.max(F.col("sl") + F.col("w")).alias("most")).collect():
+            longest[row.pred] = max(longest.get(row.pred, 0), row.most)
+        on_finished([(p, outcome != DONE, longest[p] if outcome == DONE else None) for p, outcome, _ in batch])
+
+    peel(contracted.unionByName(ends), on_finished=finished)
+
+
 @dataclass
 class ExactLevels:
     """Exact levels of every node and a per-predicate summary.
@@ -258,19 +305,7 @@ def exact_levels(edges: DataFrame) -> ExactLevels:
     kind = "long" if "w" in edges.columns else "int"
     w = F.col("w").cast("long") if "w" in edges.columns else F.lit(1).cast("long").alias("w")
     e = edges.select("pred", "sub", "obj", w)
-    jumps = jump_chains(e)
-    into_junction = e.join(
-        jumps.select("pred", F.col("id").alias("obj")), ["pred", "obj"], "left_anti"
-    )
-    src_jump = jumps.select("pred", F.col("id").alias("sub"), F.col("anc").alias("a"), F.col("d").alias("ad"), F.lit(True).alias("chained"))
-    contracted = into_junction.join(src_jump, ["pred", "sub"], "left").select(
-        "pred",
-        F.when(F.col("chained").isNull(), F.col("sub")).when(F.col("a").isNotNull(), F.col("a")).otherwise(F.col("obj")).alias("sub"),
-        "obj",
-        (F.col("w") + F.coalesce("ad", F.lit(0))).alias("w"),
-    )
-    # Rows move between join and grouping, so that Spark may split the join's large partitions.
-    contracted = contracted.repartition("pred", "sub", "obj").groupBy("pred", "sub", "obj").agg(F.max("w").alias("w"))
+    jumps, contracted = _contracted(e)
     junction_lvl = peel(contracted).levels().withColumn("present", F.lit(True))
     nodes = node_set(e)
     # Junctions: every node not inside a chain.  One absent from the contracted

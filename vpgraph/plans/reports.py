@@ -12,8 +12,7 @@ Status values: ``EMPTY`` (no rows; edges 0, nodes 0, longest_path -1),
 
 All predicates are computed together in one distributed loop.  Each
 predicate's row is appended to the report folder as soon as its value is
-known (with capped walks a write per round of the predicates that just finished,
-with exact paths one at the end), so an interruption keeps every finished row, and a restart computes only the
+known (one write per round of the predicates that just finished), so an interruption keeps every finished row, and a restart computes only the
 predicates missing from the folder.
 """
 
@@ -36,7 +35,7 @@ from ..functions.columns import (
     has_null_end,
 )
 from ..operators.edges import distinct_edges, node_set
-from ..operators.peeling import DONE, exact_levels, peel
+from ..operators.peeling import DONE, exact_lengths, exact_levels, peel
 from ..operators.walks import fixed_seeds, max_id_seeds, seeded_longest_paths
 from ..session import cut
 from ..sources.report_store import ReportSink, upsert_report
@@ -127,13 +126,12 @@ def compute_report(
         return (p, c.edges, c.nodes, longest, status)
 
     if method == EXACT:
-        # Chains are contracted, so the rounds don't grow with their length; all predicates end together.
-        run.emit([row(r.pred, r.longest, CYCLIC if r.cyclic else OK) for r in exact_levels(edges).summary.collect()])
+        exact_lengths(edges, lambda batch: run.emit([row(p, n, CYCLIC if cyclic else OK) for p, cyclic, n in batch]))
     elif method == BOUNDED:
         if k is None:
             raise ValueError("the bounded method needs a cap k")
 
-        def finished(batch: list[tuple[str, str, int]]) -> None:
+        def finished(batch: list[tuple[str, str, int]], _: DataFrame) -> None:
             out = []
             for p, outcome, r in batch:
                 value = min(r + 1, k) if outcome == DONE else k
