@@ -186,10 +186,37 @@ def test_archives_come_back(spark, tmp_path):
         assert got[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if first == i else ("revisit", str(first)))
         assert got[i].payload == (data if first == i else None)
+    assert len(got) == warc_archive.read_archives(spark, str(tmp_path / "a")).count()
     record = warc_archive._record("response", "1", "u", None, b"text")
     assert "length" in warc_archive.parse_record(record[:-6] + b"\r\n\r\n")["problem"]
 
 
+def test_archives_end_at_their_limit_and_tell_of_damage(spark, tmp_path):
+    rows = [(i, words(i, 300)) for i in range(900)] + [(None, words(1, 300)), (None, "only here")]
+    table = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u")).coalesce(1)
+    warc_archive.write_archives(table, str(tmp_path / "whole"), archive_bytes=50_000)
+    files = sorted(tmp_path.rglob("*.txt"), key=lambda f: f.stat().st_size)
+    assert len(files) > 3 and files[-1].stat().st_size < 50_000 + 250 * 2000
+    assert all(f.read_bytes()[:4] == warc_archive.DICTIONARY_FRAME.to_bytes(4, "little") for f in files[1:])
+    whole = warc_archive.read_archives(spark, str(tmp_path / "whole")).collect()
+    assert {r.problem for r in whole} == {None} and len(whole) == len(rows)
+    unnamed = {(r.record_type, r.refers_to) for r in whole if r.record_id is None}
+    assert unnamed == {("revisit", "1"), ("response", None)}
+
+    (tmp_path / "spoilt").mkdir()
+    data = files[-1].read_bytes()
+    (tmp_path / "spoilt" / "cut").write_bytes(data[:-40])
+    (tmp_path / "spoilt" / "noise").write_bytes(data[: len(data) // 2] + bytes(100) + data[len(data) // 2 + 100 :])
+    got = warc_archive.read_archives(spark, str(tmp_path / "spoilt")).collect()
+    assert sum("damaged archive" in (r.problem or "") for r in got) == 2
+    assert sum(r.problem is None for r in got) > 200
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    warc_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert warc_archive.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.mark.parametrize("limit", [3000, 10**9])
 def test_shards_fit_their_limit(docs, none, limit):
     got = hash_shards.sharded(docs, limit=limit).collect()
