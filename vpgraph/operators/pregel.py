@@ -42,13 +42,15 @@ def pregel(
     update: UpdateRule,
     max_rounds: int,
     active: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run a vertex program; returns ``(pred, id, val)`` after the last round.
 
     ``vertices``: ``(pred, id, val)`` initial values (null allowed).
     ``edges``: ``(pred, sub, obj)`` with an optional weight column ``w``
     (default 1).  ``active``: the vertices that send in the first round
-    (default: all).
+    (default: all).  ``partitions``: how many parts the edges are dealt over
+    (default: the session's number of shuffle partitions).
     """
     w = F.col("w") if "w" in edges.columns else F.lit(1)
     first = vertices.select("pred", "id", "val")
@@ -58,7 +60,7 @@ def pregel(
         flags = active.select("pred", "id", F.lit(True).alias("changed")).distinct()
         state = settle(first.join(flags, ["pred", "id"], "left").fillna(False, ["changed"]))
     # One table per round: every vertex with its value and whether it changed; its changed rows send next.
-    with bucketed(edges.select("pred", "sub", "obj", w.alias("w")), "pred", "sub") as e:
+    with bucketed(edges.select("pred", "sub", "obj", w.alias("w")), "pred", "sub", partitions=partitions) as e:
         for _ in range(max_rounds):
             state, changed = settle_counting(_round(state, e, send, merge, update), "changed")
             if not changed:

@@ -77,14 +77,14 @@ def settle_counting(df: DataFrame, condition: str) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """``df`` stored in buckets of ``keys`` for the length of a ``with`` block.
+def bucketed(df: DataFrame, *keys: str, partitions: int | None = None) -> Iterator[DataFrame]:
+    """``df`` stored in ``partitions`` buckets of ``keys`` for the length of a ``with`` block.
 
     Joins and groupings on exactly these keys read the buckets as they lie, without moving the
-    rows, however often they run.
+    rows, however often they run.  By default there are as many buckets as shuffle partitions.
     """
     spark = df.sparkSession
-    name, parts = f"buckets_{uuid.uuid4().hex[:12]}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name, parts = f"buckets_{uuid.uuid4().hex[:12]}", partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = df.repartition(parts, *keys).write.bucketBy(parts, *keys).sortBy(*keys)
     dealt.option("path", work_dir(spark, "buckets")).saveAsTable(name)
     try:
