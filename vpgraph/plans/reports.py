@@ -35,7 +35,7 @@ from ..functions.columns import (
     has_null_end,
 )
 from ..operators.edges import distinct_edges, node_set
-from ..operators.peeling import DONE, exact_lengths, exact_levels, peel
+from ..operators.peeling import DONE, exact_lengths, exact_summary, peel
 from ..operators.walks import fixed_seeds, max_id_seeds, seeded_longest_paths
 from ..session import cut
 from ..sources.report_store import ReportSink, upsert_report
@@ -289,7 +289,7 @@ def weighted_report(triples: DataFrame, preds: DataFrame, weights: DataFrame) ->
     without one weighs 1, and pairs that are no edge are ignored.
     """
     edges = cut(distinct_edges(triples))
-    heaviest = exact_levels(cut(with_weights(edges, weights))).summary
+    heaviest = exact_summary(with_weights(edges, weights))
     rows = triples.groupBy("pred").agg(F.count_if(has_null_end()).alias("nulls"))
     counts = edges.groupBy("pred").agg(F.count("*").alias("edges"))
     nodes = node_set(edges).groupBy("pred").agg(F.count("*").alias("nodes"))
