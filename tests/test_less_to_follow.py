@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from vpgraph.operators import peeling
+import pytest
+
+from vpgraph.operators import peeling, statistics
 
 EDGES = "pred string, sub bigint, obj bigint"
 
@@ -22,3 +24,13 @@ def test_summary_needs_no_level_of_every_node(spark, monkeypatch):
     rows = [("a", 5, 1), ("b", 1, 2), ("b", 2, 3), ("c", 1, 2), ("c", 2, 1), ("d", 7, 7)]
     found = {tuple(r) for r in peeling.cyclic_predicates(spark.createDataFrame(rows, EDGES)).collect()}
     assert found == {("a", False), ("b", False), ("c", True), ("d", True)}
+
+
+def test_rank_of_a_star_takes_no_rounds_over_its_edges(spark, monkeypatch):
+    sizes = []
+    cut = statistics.cut
+    monkeypatch.setattr(statistics, "cut", lambda df: sizes.append((kept := cut(df)).count()) or kept)
+    ranks = {r.id: r.rank for r in statistics.pagerank(spark.createDataFrame([("a", n, 1) for n in range(2, 12)], EDGES)).collect()}
+    assert max(sizes) == 0
+    assert sum(ranks.values()) == pytest.approx(1)
+    assert ranks[1] / ranks[2] == pytest.approx(1 + 10 * 0.85)
