@@ -423,7 +423,7 @@ def cycle_residue(edges: DataFrame) -> DataFrame:
     """Edges whose subject lies on a cycle or is reachable from one (its level is undefined)."""
     edges = settle(edges)
     lv = node_levels(edges).where(F.col("lvl").isNull()).select("pred", F.col("id").alias("sub"))
-    return edges.select("pred", "sub", "obj").join(lv, ["sub", "pred"], "left_semi")
+    return edges.join(lv, ["sub", "pred"], "left_semi").select("pred", "sub", "obj")
 
 
 def acyclic_levels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
