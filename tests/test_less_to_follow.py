@@ -34,3 +34,16 @@ def test_rank_of_a_star_takes_no_rounds_over_its_edges(spark, monkeypatch):
     assert max(sizes) == 0
     assert sum(ranks.values()) == pytest.approx(1)
     assert ranks[1] / ranks[2] == pytest.approx(1 + 10 * 0.85)
+
+
+def test_a_capped_search_stops_once_the_cap_is_proven(spark, monkeypatch):
+    stored = []
+    for name in ("cut", "settle"):
+        monkeypatch.setattr(peeling, name, lambda df, keep=getattr(peeling, name): stored.append(1) or keep(df))
+    rows = [("long", i, i + 1) for i in range(100)] + [("short", i, i + 1) for i in range(3)] + [("near", i, i + 1) for i in range(19)]
+    rows += [("fork", 0, 1), ("fork", 0, 2), ("ring", 5, 6), ("ring", 6, 5)]
+    found = {r.pred: r.longest for r in peeling.bounded_walk_lengths(spark.createDataFrame(rows, EDGES), 20).collect()}
+    assert found == {"long": 20, "short": 3, "near": 19, "fork": 1, "ring": 20}
+    stored.clear()
+    peeling.bounded_walk_lengths(spark.createDataFrame(rows[:100], EDGES), 20).collect()
+    assert len(stored) <= 10
