@@ -13,7 +13,7 @@ from vpgraph.operators import pregel
 from vpgraph.plans import reports
 from vpgraph.sources import vp_store
 from vpgraph.sources.tables import read_done_list
-from vpgraph.streaming.counts import run_predicate_counts
+from vpgraph.streaming.counts import run_predicate_counts, start_predicate_counts
 from vpgraph.streaming.new_predicates import read_stream_report, start_new_predicate_reports
 
 TRIPLE = "pred string, sub long, obj long"
@@ -47,6 +47,18 @@ def test_counts_go_on_after_a_restart(spark, tmp_path):
     assert {tuple(r) for r in again.collect()} == plain_counts(rows)
 
 
+def test_facts_of_a_stream_are_kept_outside_the_heap(spark, tmp_path):
+    source, out, state = (str(tmp_path / x) for x in ("source", "out", "state"))
+    spark.createDataFrame(random_triples(1, 60), TRIPLE).write.parquet(source)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    queries = start_predicate_counts(spark, source, out, state)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    for query in queries:
+        query.awaitTermination()
+        operators = [x for progress in query.recentProgress for x in progress["stateOperators"]]
+        assert operators and all(any(name.startswith("rocksdb") for name in x["customMetrics"]) for x in operators)
+
+
 def test_restarted_stream_reports_each_folder_once(spark, tmp_path):
     staged, landing, report, state = (str(tmp_path / x) for x in ("staged", "landing", "report", "state"))
     graph = [("chain", 1, 2), ("chain", 2, 3), ("loop", 5, 6), ("loop", 6, 5), ("late", 7, 8), ("listed", 1, 2)]
