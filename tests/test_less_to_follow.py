@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vpgraph.operators import peeling, statistics
+from vpgraph.operators import peeling, statistics, walks
 
 EDGES = "pred string, sub bigint, obj bigint"
 
@@ -47,3 +47,15 @@ def test_a_capped_search_stops_once_the_cap_is_proven(spark, monkeypatch):
     stored.clear()
     peeling.bounded_walk_lengths(spark.createDataFrame(rows[:100], EDGES), 20).collect()
     assert len(stored) <= 10
+
+
+def test_rounds_from_a_seed_leave_the_edges_where_they_lie(spark, monkeypatch):
+    plans = []
+    for name in ("cut", "settle_counting"):
+        keep = getattr(walks, name)
+        monkeypatch.setattr(walks, name, lambda df, *more, keep=keep: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, *more))
+    edges = spark.createDataFrame([("a", 1, 2), ("a", 2, 3), ("a", 3, 2), ("b", 9, 8)], EDGES)
+    found = {tuple(r) for r in walks.seeded_walk_values(edges, spark.createDataFrame([("a", 1), ("b", 9)], "pred string, id bigint"), 4).collect()}
+    assert found == {("a", 1, 0), ("a", 2, 3), ("a", 3, 4), ("b", 9, 0), ("b", 8, 1)}
+    steps = [p for p in plans if "Join" in p]
+    assert len(steps) == 4 and all(p.count("Exchange hashpartitioning") <= 2 for p in steps)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import keep_larger, send_if_longer
-from ..session import cut
+from ..session import bucketed, cut, settle_counting
 from .edges import max_node, node_set
 from .peeling import exact_levels, jump_chains
 from .pregel import pregel
@@ -24,28 +25,31 @@ def fixed_seeds(edges: DataFrame, seed: int) -> DataFrame:
     return node_set(edges).where(F.col("id") == F.lit(seed).cast("long"))
 
 
+def frontiers(edges: DataFrame, seeds: DataFrame, k: int) -> Iterator[DataFrame]:
+    """For ``r`` from 0 to ``k``: the nodes ``(pred, id)`` that end a walk of exactly ``r`` edges from a seed, while there are any.
+
+    The edges are stored once, in buckets, so that a round moves only the nodes found in the round before.
+    """
+    frontier, left = settle_counting(seeds.select("pred", "id"), "true")
+    with bucketed(edges.select("pred", "sub", "obj"), "pred", "sub") as e:
+        for r in range(k + 1):
+            if not left:
+                return
+            yield frontier
+            if r < k:
+                step = frontier.withColumnRenamed("id", "sub").join(e, ["pred", "sub"]).select("pred", F.col("obj").alias("id"))
+                frontier, left = settle_counting(step.distinct(), "true")
+
+
 def seeded_walk_values(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     """Per node: the greatest length of a walk of at most ``k`` edges from its predicate's seed.
 
-    ``F_0`` is the seed; ``F_r`` is the set of distinct targets of edges
-    leaving ``F_{r-1}``, i.e. the nodes ending a walk of exactly ``r`` edges.
-    A node's value is the last ``r <= k`` with the node in ``F_r``; nodes never
-    reached give no row.  Each round is one join of the frontier with the
-    edges plus a distinct, and stops early once every frontier is empty.
+    That is the last of the ``frontiers`` that holds the node; nodes never reached give no row.
     """
-    frontier = cut(seeds.select("pred", "id"))
-    parts = [frontier.withColumn("val", F.lit(0))]
-    e = cut(edges.select("pred", "sub", "obj"))
-    for r in range(1, k + 1):
-        step = frontier.withColumnRenamed("id", "sub").join(e, ["pred", "sub"]).select("pred", F.col("obj").alias("id"))
-        frontier = cut(step.distinct())
-        if frontier.isEmpty():
-            break
-        parts.append(frontier.withColumn("val", F.lit(r)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("pred", "id").agg(F.max("val").cast("int").alias("val"))
+    parts = [nodes.withColumn("val", F.lit(r)) for r, nodes in enumerate(frontiers(edges, seeds, k))]
+    if not parts:
+        return seeds.select("pred", "id", F.lit(0).alias("val")).limit(0)
+    return reduce(DataFrame.unionByName, parts).groupBy("pred", "id").agg(F.max("val").cast("int").alias("val"))
 
 
 def reachable_edges(edges: DataFrame, seeds: DataFrame) -> DataFrame:
