@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from .worker_memory import give_back
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLOCK_BYTES = 1 << 20
 
@@ -74,13 +76,18 @@ def blocks(texts: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: str = "text", megabytes: int = 4) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about so many megabytes of text, so that little of it is held as Python objects."""
+    """The same rows in smaller batches of about so many megabytes of text, so that little of it is held as Python objects.
+
+    Memory that is free before the first and after each of them goes back to the system.
+    """
+    give_back()
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // (megabytes << 20)
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(low, high - low)
+            give_back()
 
 
 class Words(NamedTuple):
