@@ -114,3 +114,16 @@ def test_edges_of_a_vertex_program_are_dealt_as_asked(spark, monkeypatch, partit
     values = pregel.pregel(vertices, edges, lambda a, w, b: a + w, F.max, F.greatest, 3, partitions=partitions)
     assert {r.id: r.val for r in values.collect()} == {i: min(i, 3) for i in range(201)}
     assert {len(files) for files in used} == {partitions}
+
+
+def test_later_rounds_of_a_vertex_program_leave_out_edges_of_vertices_that_nothing_enters(spark, monkeypatch):
+    read = []
+    plain = pregel._round
+    monkeypatch.setattr(pregel, "_round", lambda state, edges, *rules: read.append((edges.count(), state.count())) or plain(state, edges, *rules))
+    rows = [("p", i, 1000) for i in range(50)] + [("p", 1000, 1001), ("p", 1001, 1002), ("q", 1000, 7)]
+    edges = spark.createDataFrame(rows, TRIPLE)
+    vertices = ops.node_set(edges).withColumn("val", F.lit(0))
+    values = pregel.pregel(vertices, edges, lambda a, w, b: a + w, F.max, F.greatest, 3)
+    expected = {("p", i): 0 for i in range(50)} | {("p", 1000): 1, ("p", 1001): 2, ("p", 1002): 3, ("q", 1000): 0, ("q", 7): 1}
+    assert {(r.pred, r.id): r.val for r in values.collect()} == expected
+    assert read == [(53, 55), (2, 3), (2, 3)]

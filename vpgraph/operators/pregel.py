@@ -16,18 +16,22 @@ whole-stage-generated code as built-in expressions:
 
 Only vertices whose value changed send in the next round (semi-naive
 evaluation); the loop stops when no value changes or after ``max_rounds``.
-The vertex state is written every round; the edges are stored once, in buckets that
-every round's join reads as they lie.
+A vertex that no edge enters never changes, so its edges count in the first round only, and
+the later rounds run on the rest of the graph, often a small part.  There, edges and vertices
+lie in buckets of the same keys, and only messages move between tasks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import bucketed, settle, settle_counting
+from ..session import as_buckets, bucketed
+from .edges import node_set
 
 SendRule = Callable[[Column, Column, Column], Column]
 MergeRule = Callable[[Column], Column]
@@ -55,17 +59,39 @@ def pregel(
     w = F.col("w") if "w" in edges.columns else F.lit(1)
     first = vertices.select("pred", "id", "val")
     if active is None:
-        state = settle(first.withColumn("changed", F.lit(True)))
+        state = first.withColumn("changed", F.lit(True))
     else:
         flags = active.select("pred", "id", F.lit(True).alias("changed")).distinct()
-        state = settle(first.join(flags, ["pred", "id"], "left").fillna(False, ["changed"]))
-    # One table per round: every vertex with its value and whether it changed; its changed rows send next.
-    with bucketed(edges.select("pred", "sub", "obj", w.alias("w")), "pred", "sub", partitions=partitions) as e:
-        for _ in range(max_rounds):
-            state, changed = settle_counting(_round(state, e, send, merge, update), "changed")
+        state = first.join(flags, ["pred", "id"], "left").fillna(False, ["changed"])
+    if max_rounds < 1:
+        return first
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with ExitStack() as tables:
+
+        def stored(df: DataFrame, key: str) -> tuple[DataFrame, str]:
+            return tables.enter_context(as_buckets(df, "pred", key, partitions=parts))
+
+        def after_round(step: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+            """The vertices in buckets and as plain files, which stay, and how many changed."""
+            seen = Observation(f"round-{uuid.uuid4().hex[:8]}")
+            table, path = stored(step.observe(seen, F.count_if("changed").alias("n")), "id")
+            return table, spark.read.schema(table.schema).parquet(path), seen.get["n"] or 0
+
+        e = tables.enter_context(bucketed(edges.select("pred", "sub", "obj", w.alias("w")), "pred", "sub", partitions=parts))
+        state = tables.enter_context(bucketed(state, "pred", "id", partitions=parts))
+        inner, _ = stored(e.join(e.select("pred", F.col("obj").alias("sub")).distinct(), ["pred", "sub"], "left_semi"), "sub")
+        still_open = node_set(inner).withColumn("open", F.lit(True))
+        state, files, changed = after_round(_round(state, e, send, merge, update).join(still_open, ["pred", "id"], "left"))
+        if not changed or max_rounds == 1:
+            return files.select("pred", "id", "val")
+        settled = files.where("open is null").select("pred", "id", "val")
+        state = state.where("open").drop("open")
+        for _ in range(max_rounds - 1):
+            state, files, changed = after_round(_round(state, inner, send, merge, update))
             if not changed:
                 break
-    return state.select("pred", "id", "val")
+    return settled.unionByName(files.select("pred", "id", "val"))
 
 
 def _round(state: DataFrame, edges: DataFrame, send: SendRule, merge: MergeRule, update: UpdateRule) -> DataFrame:

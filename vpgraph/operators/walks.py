@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import keep_larger, send_if_longer
-from ..session import bucketed, cut, settle_counting
+from ..session import bucketed, cut, settle, settle_counting
 from .edges import max_node, node_set
 from .peeling import exact_levels, jump_chains
 from .pregel import pregel
@@ -115,12 +115,14 @@ def potential_walk(edges: DataFrame, k: int) -> DataFrame:
     the best over walks of at most ``r`` edges ending there; only improved
     nodes send, which gives the same values as re-sending from all.
     """
+    edges = settle(edges)
     v = node_set(edges).select("pred", "id", F.col("id").cast("long").alias("val"))
     return pregel(v, edges, send_if_longer, F.max, keep_larger, k)
 
 
 def bounded_walk_program(edges: DataFrame, k: int) -> DataFrame:
     """All-source longest walk of at most ``k`` edges, as a vertex program (every node starts at 0)."""
+    edges = settle(edges)
     v = node_set(edges).select("pred", "id", F.lit(0).alias("val"))
     return pregel(v, edges, send_if_longer, F.max, keep_larger, k).select(
         "pred", "id", F.col("val").cast("int").alias("val")

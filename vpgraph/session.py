@@ -83,11 +83,18 @@ def bucketed(df: DataFrame, *keys: str, partitions: int | None = None) -> Iterat
     Joins and groupings on exactly these keys read the buckets as they lie, without moving the
     rows, however often they run.  By default there are as many buckets as shuffle partitions.
     """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with as_buckets(df.repartition(parts, *keys), *keys, partitions=parts) as (table, _):
+        yield table
+
+
+@contextmanager
+def as_buckets(df: DataFrame, *keys: str, partitions: int) -> Iterator[tuple[DataFrame, str]]:
+    """``bucketed`` for rows that a join or grouping has already dealt by ``keys``; also gives the folder of the files, which stay."""
     spark = df.sparkSession
-    name, parts = f"buckets_{uuid.uuid4().hex[:12]}", partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartition(parts, *keys).write.bucketBy(parts, *keys).sortBy(*keys)
-    dealt.option("path", work_dir(spark, "buckets")).saveAsTable(name)
+    name, path = f"buckets_{uuid.uuid4().hex[:12]}", work_dir(spark, "buckets")
+    df.write.bucketBy(partitions, *keys).sortBy(*keys).option("path", path).option("compression", "zstd").saveAsTable(name)
     try:
-        yield spark.table(name)
+        yield spark.table(name), path
     finally:
         spark.sql(f"drop table if exists {name}")
