@@ -129,3 +129,21 @@ def test_upsert_leaves_written_rows_alone(spark, tmp_path):
         got = upsert_report(spark, str(path), rows(("b", 5, 6, 3, "OK"), ("c", 7, 8, None, "CYCLIC")))
         assert sorted((r.pred, r.edges) for r in got.collect()) == [("a", 1), ("b", 5), ("c", 7)]
     assert all((path / name).read_bytes() == data for name, data in before.items())
+
+
+def test_component_search_follows_only_pointers_that_others_point_at(spark, monkeypatch):
+    from vpgraph.operators import components
+
+    sizes, plain = [], components.settle_counting
+
+    def counted(df, condition):
+        table, n = plain(df, condition)
+        if condition == "moved":
+            sizes.append(table.count())
+        return table, n
+
+    monkeypatch.setattr(components, "settle_counting", counted)
+    star = spark.createDataFrame([(0, i) for i in range(1, 300)] + [(0, -1)], "a long, b long")
+    found = components.connected_components(star, "a", "b").collect()
+    assert {r.node: r.component for r in found} == {i: -1 for i in range(-1, 300)}
+    assert sizes and max(sizes) == 2
