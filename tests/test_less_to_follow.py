@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vpgraph.operators import peeling, statistics, walks
+from vpgraph.operators import peeling, reach, statistics, walks
 
 EDGES = "pred string, sub bigint, obj bigint"
 
@@ -59,3 +59,15 @@ def test_rounds_from_a_seed_leave_the_edges_where_they_lie(spark, monkeypatch):
     assert found == {("a", 1, 0), ("a", 2, 3), ("a", 3, 4), ("b", 9, 0), ("b", 8, 1)}
     steps = [p for p in plans if "Join" in p]
     assert len(steps) == 4 and all(p.count("Exchange hashpartitioning") <= 2 for p in steps)
+
+
+def test_reachability_stores_once_only_what_seeds_lead_into(spark, monkeypatch):
+    stored, plans = [], []
+    keep, settle = reach.bucketed, reach.settle_counting
+    monkeypatch.setattr(reach, "bucketed", lambda df, *keys: stored.append({r.pred for r in df.collect()}) or keep(df, *keys))
+    monkeypatch.setattr(reach, "settle_counting", lambda df, *more: plans.append(df._jdf.queryExecution().executedPlan().toString()) or settle(df, *more))
+    edges = spark.createDataFrame([("a", 1, 2), ("a", 2, 3), ("a", 3, 2), ("b", 9, 1)], EDGES)
+    found = {tuple(r) for r in reach.reached(edges, spark.createDataFrame([("a", 1), ("b", 1)], "pred string, id bigint")).collect()}
+    assert found == {("a", 1, 2), ("a", 1, 3)}
+    assert stored == [{"a"}]
+    assert len(plans) == 3 and all("buckets_" in p for p in plans[1:])
